@@ -1,0 +1,54 @@
+"""Shuffling, numbering and sorting rows for a table's layout, just before they are written."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.schema import Table
+
+PART = "part"
+DAY_INDEX = "day_index"
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_FILES = 8
+
+
+def file_count(total_bytes: int) -> int:
+    """How many files to spread this much data over: none too large, and enough to read in parallel."""
+    return max(MIN_FILES, math.ceil(total_bytes / TARGET_FILE_BYTES))
+
+
+def part_of(table: Table, buckets: int) -> Column:
+    return F.expr(f"string({table.layout.part.format(buckets=buckets)})")
+
+
+def with_layout_columns(rows: DataFrame, table: Table, buckets: int) -> DataFrame:
+    """Add the columns that are stored for the layout's sake only.
+
+    The day index exists because Spark skips Parquet row groups by integers, but not by zone-free timestamps.
+    """
+    if table.layout.part:
+        rows = rows.withColumn(PART, part_of(table, buckets))
+    if table.layout.time_column:
+        rows = rows.withColumn(DAY_INDEX, F.expr(f"unix_date(CAST({table.layout.time_column} AS DATE))"))
+    return rows
+
+
+def distribute(rows: DataFrame, table: Table, buckets: int, files: int | None = None) -> DataFrame:
+    """Bring together the rows that belong in one file.
+
+    Buckets and parts are rebalanced rather than repartitioned: adaptive execution then lets many tasks write the
+    bucket of a hit song. A table without a layout is shuffled only if a number of even ``files`` is asked for.
+    """
+    layout = table.layout
+    if layout.distribution_key:
+        bucket = F.expr(f"pmod(hash({layout.distribution_key}), {buckets})")
+        return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    if layout.part:
+        return rows.hint("rebalance", PART)
+    if layout.sort_key in rows.columns:
+        return rows.repartitionByRange(files, layout.sort_key) if files else rows.repartitionByRange(layout.sort_key)
+    return rows.repartition(files) if files else rows
