@@ -39,7 +39,8 @@ def from_millis(millis: str) -> Column:
 
 
 def to_millis(moment: str) -> Column:
-    return F.expr(f"timestampdiff(MILLISECOND, {EPOCH}, {moment})")
+    """Epoch milliseconds. Subtraction is used because ``timestampdiff`` passes through the session's time zone."""
+    return F.expr(f"({moment} - {EPOCH}) div INTERVAL '0.001' SECOND")
 
 
 def second_of(millis: str) -> Column:

@@ -51,13 +51,24 @@ def event_days(events: DataFrame) -> Collection[int]:
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str | None = None) -> Load:
     """Add the facts that matching the log rows to the catalog rows yields, however late the plays are.
 
-    For a new log batch, pass it with the whole catalog. To backfill plays that could not be matched before, pass
-    the whole log with the new catalog records. Stored facts keep their ids, and new ones get greater ids.
+    Stored facts keep their ids, and new ones get greater ids.
     """
     facts = star.facts(events, catalog)
     return insert_missing(warehouse, SONGPLAYS, facts, events=star.plays(events), load_id=load_id)
 
 
+def backfill_plays(
+    warehouse: Warehouse, events: DataFrame, known_catalog: DataFrame, new_catalog: DataFrame, load_id: str | None = None
+) -> Load:
+    """Add the facts of earlier plays that only new catalog records can match.
+
+    Catalog batches repeat many known records, often the most played. Those are left out first, so that only the
+    few plays that gain a match get past the join.
+    """
+    novel = missing_from(new_catalog, known_catalog, ["artist_name", "title", "duration", "song_id", "artist_id"])
+    return merge_plays(warehouse, events, novel, load_id)
+
+
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> Load:
     """Add the seconds of the plays that the time dimension lacks."""
     plays = star.plays(events, "ts")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import conforming
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, missing_from
 from playmart.operators.ranking import last_per_group
 from playmart.plans import star
 from playmart.schema import SONGS, USERS, Layout, Table
@@ -82,7 +82,7 @@ def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
         ``song_id`` and ``action`` of each song that was 'inserted', or 'updated' to a different set of rows.
     """
     stored = warehouse.read(SONGS)
-    batch = star.songs(catalog)
+    batch = missing_from(star.songs(catalog), warehouse.rejects(SONGS), list(SONGS.columns))
     delivered = conforming(batch, SONGS)
     delivered_ids = delivered.select("song_id").distinct()
     changes = materialize(_song_changes(lookup(stored, delivered_ids, "song_id", "left_semi"), delivered))

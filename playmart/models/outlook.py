@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +91,11 @@ def train(events: DataFrame, question: Question, cutoff: date) -> PipelineModel:
 
 
 def score(model: PipelineModel, events: DataFrame, question: Question, cutoff: date) -> DataFrame:
-    """``user_id``, the answer as far as the log shows it, and its predicted probability ``score`` at the cutoff."""
-    scored = model.transform(examples(events, question, start_millis(cutoff)))
-    return scored.select("user_id", question.name, vector_to_array("probability")[1].alias("score"))
+    """``user_id``, the answer as far as the log shows it, and its predicted probability ``score`` at the cutoff.
+
+    The coefficients become a plain column expression, so neither vectors nor the model go to the executors.
+    """
+    assembler, regression = model.stages
+    terms = [F.col(name) * float(weight) for name, weight in zip(assembler.getInputCols(), regression.coefficients)]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+    return examples(events, question, start_millis(cutoff)).select("user_id", question.name, probability.alias("score"))

@@ -12,6 +12,7 @@ from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
 from playmart.plans.measures import least_value, listener_count, play_count
 from playmart.plans.star import having
+from playmart.session import materialize
 
 
 def title_counts(
@@ -64,7 +65,8 @@ def weekly_chart(facts: DataFrame, k: int = 10) -> DataFrame:
     No week is ever sorted whole. A song's earlier rank is found by counting the songs that were ahead of it.
     """
     week = F.expr("trunc(CAST(start_time AS DATE), 'week') AS week_start")
-    weekly = having(facts, "start_time", "song_id").groupBy(week, "song_id").agg(play_count(), listener_count())
+    songs = having(facts, "start_time", "song_id").groupBy(week, "song_id")
+    weekly = materialize(songs.agg(play_count(), listener_count()))
     chart = top_per_group(weekly, ["week_start"], [F.desc("plays"), "song_id"], k, "chart_rank")
 
     # The chart and what derives from it have k rows per calendar week, so they are safe to broadcast.

@@ -12,6 +12,7 @@ from playmart.operators.joins import REPLICATION_LIMIT_BYTES, lookup, replicate_
 from playmart.operators.literals import literal_rows
 from playmart.plans import star
 from playmart.plans.measures import least_value, listener_count, paid_play_count, play_count
+from playmart.schema import SONGPLAYS
 from playmart.session import concurrently
 
 
@@ -83,7 +84,7 @@ def wide_plays(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: Da
     for key, side in attributes.items():
         wide = lookup(wide, side, key, "left")
     weekday = times.weekday_name("start_time").alias("weekday")
-    return wide.select(*facts.columns, "title", "artist_name", "gender", weekday)
+    return wide.select(*SONGPLAYS.loaded_columns, "title", "artist_name", "gender", weekday)
 
 
 def panels(facts: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

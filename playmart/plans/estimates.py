@@ -45,7 +45,10 @@ def heavy_songs(events: DataFrame, share: float = 0.001) -> DataFrame:
     branches = items.groupBy("branch").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS plays")
     )
-    merged = branches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(plays) AS total")
+    # Grouping by a constant gives no row when there are no plays; Spark cannot combine zero sketches.
+    merged = branches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(plays) AS total")
+    )
     top = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))")
     heavy = top.where(f"count >= {0.75 * share} * total").withColumn("split", F.expr("int(left(item, 10))"))
     return heavy.selectExpr(

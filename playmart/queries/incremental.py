@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import daily_totals, level_history, merges, upserts
+from playmart.jobs import daily_totals, level_history, merges, updates, upserts
 from playmart.operators.joins import lookup
 from playmart.plans import star
-from playmart.queries.support import constant, store, table_summary
-from playmart.schema import DIMENSIONS, SONGPLAYS, SONGS, STAGING_EVENTS, Table
+from playmart.queries.support import constant, restored_delivery, store, table_summary
+from playmart.schema import DIMENSIONS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES, Table
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Load, Warehouse
 
@@ -38,7 +38,7 @@ def backfill_late_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     merges.merge_plays(warehouse, data.log, data.catalog)
-    backfill = merges.merge_plays(warehouse, data.log, data.catalog_batch)
+    backfill = merges.backfill_plays(warehouse, data.log, data.catalog, data.catalog_batch)
     return warehouse.read(SONGPLAYS, load=backfill).drop(SONGPLAYS.identity)
 
 
@@ -97,6 +97,31 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _old_and_new(warehouse, daily_totals.DAILY_TOTALS, history, batch, flag="refreshed")
 
 
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job: stage the raw files on top of the history and merge what is new into the star."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    staging = {STAGING_EVENTS.unconstrained(): data.log, STAGING_SONGS.unconstrained(): data.catalog}
+    store(warehouse, staging | star.star_rows(data.log, data.catalog), quarantine=True)
+    updates.update_warehouse(warehouse, restored_delivery(data), run_id="delivery")
+
+    def columns(table: Table) -> list[str]:
+        rejected = sum(load.rejected for load in warehouse.loads(table))
+        return ["count(*) AS row_count", constant(rejected, "bigint", "rejected")]
+
+    return table_summary(warehouse, {table: columns(table) for table in WAREHOUSE_TABLES})
+
+
+def compact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the fact table after a merge as one load with fewer files, and return its unchanged rows."""
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    merges.merge_plays(warehouse, data.log, data.catalog)
+    merges.merge_plays(warehouse, data.log_batch, data.catalog)
+    warehouse.compact(SONGPLAYS)
+    return warehouse.read(SONGPLAYS)
+
+
 def _old_and_new(warehouse: Warehouse, table: Table, old: Load, new: Load, flag: str = "is_new") -> DataFrame:
     """The stored rows of two loads, marked by which of them they came with."""
     earlier = warehouse.read(table, load=old).withColumn(flag, F.lit(False))

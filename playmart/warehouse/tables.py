@@ -131,15 +131,18 @@ class Warehouse:
         parts: Collection[str] | None = None,
         days: Collection[int] | None = None,
         load: Load | None = None,
+        before: Load | None = None,
     ) -> DataFrame:
-        """The rows committed so far, or only those of some parts, day numbers or one load.
+        """The rows committed so far, or only those of some parts or day numbers, of one load, or from before one.
 
         Later appends do not show in the result.
         """
         folders = [
             self._data_folder(table, holder, part)
             for holder, part in self._ledger(table).live_parts()
-            if (parts is None or part in parts) and (load is None or holder.number == load.number)
+            if (parts is None or part in parts)
+            and (load is None or holder.number == load.number)
+            and (before is None or holder.number < before.number)
         ]
         if days is None:
             return self._scan(folders, table.ddl)
@@ -211,6 +214,10 @@ class Warehouse:
             self.prepare(table, rows, load_id=load_id, quarantine=quarantine, replaced_parts=parts)
         )
 
+    def compact(self, table: Table) -> Load:
+        """Rewrite the table as a single load, to be rid of the many small files that frequent appends leave."""
+        return self.replace(table.unconstrained(), self.read(table))
+
     def prepare(
         self,
         table: Table,

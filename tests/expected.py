@@ -32,6 +32,7 @@ ASSIGNED_IDS = {
     "build_songplays": "songplay_id",
     "merge_songplays": "songplay_id",
     "stream_songplays": "songplay_id",
+    "compact_songplays": "songplay_id",
     "load_staging_events": "event_id",
     "append_events_with_new_ids": "event_id",
     "stream_load_staging_events": "event_id",
