@@ -134,7 +134,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("etl", run_etl, warehouse, delivery, mapping, run).add_argument("--stop-after", choices=TABLES)
     add("load-star", load_star, warehouse, run)
     add("refresh", refresh, warehouse, delivery, mapping, output)
-    add("update", update, warehouse, delivery, mapping).add_argument("--run-id", required=True, help="names the delivery")
+    command = add("update", update, warehouse, delivery, mapping)
+    command.add_argument("--run-id", required=True, help="name of the delivery; use it again to resume")
     add("load-intact", load_intact, warehouse, mapping, output).add_argument("folder")
     command = add("stream", stream, warehouse, mapping)
     command.add_argument("folder")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -55,16 +56,16 @@ class FileSystem:
 
     def fresh_folder(self, prefix: str) -> FreshFolder:
         """Name a folder that nobody has used: ``prefix`` followed by a random suffix."""
-        return FreshFolder(self, prefix)
+        return FreshFolder(prefix, lambda path: self._hadoop.delete(self._path(path), True))
 
 
 class FreshFolder:
     """A randomly named folder that belongs to this run. It is the only kind of folder the library deletes."""
 
-    def __init__(self, files: FileSystem, prefix: str) -> None:
-        self._files = files
+    def __init__(self, prefix: str, delete: Callable[[str], object]) -> None:
+        self._delete = delete
         self.path = f"{prefix}{uuid.uuid4().hex[:12]}"
         self.name = self.path.rpartition("/")[2]
 
-    def discard(self) -> None:
-        self._files._hadoop.delete(self._files._path(self.path), True)
+    def discard(self, subfolder: str = "") -> None:
+        self._delete(f"{self.path}/{subfolder}")

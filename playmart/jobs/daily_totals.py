@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playmart.functions import times
 from playmart.plans import audience, star
@@ -28,12 +27,7 @@ def refresh_daily_totals(warehouse: Warehouse, log: DataFrame, batch: DataFrame)
     Distinct counts cannot be added up, so those days of the log are read again; the scan skips all others.
     It makes no difference whether ``log`` already contains the batch.
     """
-    days = touched_days(star.plays(batch))
-    rows = log.unionByName(batch).where(times.on_days("ts", days))
-    return warehouse.replace(DAILY_TOTALS, audience.daily_totals(rows), parts=list(days.values()))
-
-
-def touched_days(events: DataFrame) -> dict[int, str]:
-    """The UTC dates of the log rows, as text by day number."""
-    days = star.having(events, "ts").select(times.day_number("ts").alias("day")).distinct()
-    return dict(days.select("day", F.expr("string(date_from_unix_date(day))")).collect())
+    touched = star.plays(batch, "ts").select(times.day_number("ts").alias("day")).distinct()
+    dates = dict(touched.selectExpr("day", "string(date_from_unix_date(day))").collect())
+    rows = log.unionByName(batch).where(times.on_days("ts", dates))
+    return warehouse.replace(DAILY_TOTALS, audience.daily_totals(rows), parts=list(dates.values()))

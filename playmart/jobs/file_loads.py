@@ -27,18 +27,15 @@ FILE_CHECKS = Table(
 )
 
 
-def parse_mixed(lines: DataFrame, log_paths: Mapping[str, str]) -> dict[Table, DataFrame]:
-    """The parsed and judged lines of a mixed delivery, by the staging table that their relative path implies."""
+def lines_for(table: Table, lines: DataFrame) -> DataFrame:
+    """The lines of a mixed delivery that their relative ``file_path`` assigns to a staging table."""
     is_song = F.col("file_path").startswith(SONG_FOLDER)
-    return {
-        STAGING_EVENTS: parse_records(lines.where(~is_song), STAGING_EVENTS, log_paths),
-        STAGING_SONGS: parse_records(lines.where(is_song), STAGING_SONGS),
-    }
+    return lines.where(is_song if table is STAGING_SONGS else ~is_song)
 
 
 def bad_lines(lines: DataFrame, log_paths: Mapping[str, str]) -> DataFrame:
     """The lines of a mixed delivery that would fail a load, each with ``reason`` and ``column_name``."""
-    return _verdicts(parse_mixed(lines, log_paths), lines.columns).where("reason IS NOT NULL")
+    return _verdicts(lines, log_paths).where("reason IS NOT NULL")
 
 
 def load_intact_files(warehouse: Warehouse, folder: str, log_paths: Mapping[str, str]) -> None:
@@ -50,26 +47,17 @@ def load_intact_files(warehouse: Warehouse, folder: str, log_paths: Mapping[str,
     """
     spark = warehouse.spark
     lines = read_lines(spark, folder).withColumn("file_path", relative_to(spark, folder, "file_path"))
-    records = parse_mixed(lines, log_paths)
-    accepted = warehouse.read(FILE_CHECKS).where("bad_lines = 0").select("file_path")
-    if warehouse.parts(FILE_CHECKS):
-        open_records = parse_mixed(lookup(lines, accepted, "file_path", "left_anti"), log_paths)
-    else:
-        open_records = records
-
-    counts = _verdicts(open_records, ["file_path"]).groupBy("file_path")
-    counts = counts.agg(F.count("*").alias("records"), F.count("reason").alias("bad_lines"))
-    open_files = list_files(spark, folder).join(accepted, "file_path", "left_anti")
+    settled = _sound_files(warehouse)
+    verdicts = _verdicts(lookup(lines, settled, "file_path", "left_anti"), log_paths)
+    counts = verdicts.groupBy("file_path").agg(F.count("*").alias("records"), F.count("reason").alias("bad_lines"))
+    open_files = list_files(spark, folder).join(settled, "file_path", "left_anti")
     warehouse.append(FILE_CHECKS, open_files.join(counts, "file_path", "left").fillna(0))
+    decisions = {check.load_id: _sound_files(warehouse, check) for check in _unfinished_checks(warehouse)}
 
-    def stage(table: Table) -> list[Load]:
-        loads = []
-        for check in warehouse.loads(FILE_CHECKS):
-            if not warehouse.find_load(table, check.load_id):
-                sound = warehouse.read(FILE_CHECKS, load=check).where("bad_lines = 0").select("file_path")
-                rows = lookup(records[table], sound, "file_path", "left_semi")
-                loads.append(warehouse.append(table, rows, load_id=check.load_id))
-        return loads
+    def stage(table: Table) -> None:
+        for load_id, files in decisions.items():
+            sound_lines = lookup(lines, files, "file_path", "left_semi")
+            warehouse.append(table, _records(table, sound_lines, log_paths), load_id=load_id)
 
     list(concurrently(spark, stage, STAGING_TABLES))
 
@@ -85,6 +73,20 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _verdicts(records: Mapping[Table, DataFrame], columns: list[str]) -> DataFrame:
-    events, songs = (records[table].select(*columns, *VERDICT_COLUMNS) for table in STAGING_TABLES)
+def _records(table: Table, lines: DataFrame, log_paths: Mapping[str, str]) -> DataFrame:
+    return parse_records(lines_for(table, lines), table, log_paths if table is STAGING_EVENTS else None)
+
+
+def _verdicts(lines: DataFrame, log_paths: Mapping[str, str]) -> DataFrame:
+    columns = [*lines.columns, *VERDICT_COLUMNS]
+    events, songs = (_records(table, lines, log_paths).select(*columns) for table in STAGING_TABLES)
     return events.unionByName(songs)
+
+
+def _sound_files(warehouse: Warehouse, check: Load | None = None) -> DataFrame:
+    return warehouse.read(FILE_CHECKS, load=check).where("bad_lines = 0").select("file_path")
+
+
+def _unfinished_checks(warehouse: Warehouse) -> list[Load]:
+    carried_out = set.intersection(*({load.load_id for load in warehouse.loads(table)} for table in STAGING_TABLES))
+    return [check for check in warehouse.loads(FILE_CHECKS) if check.load_id not in carried_out]

@@ -39,11 +39,8 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load_id: str |
     """
     added = warehouse.append(LEVEL_SIGHTINGS, subscriptions.level_sightings(events), load_id=load_id)
     batch = warehouse.read(LEVEL_SIGHTINGS, load=added)
-    if warehouse.parts(LEVEL_HISTORY):
-        parts = warehouse.parts_of(LEVEL_HISTORY, batch)
-        sightings = _deciding_sightings(warehouse, batch, parts)
-    else:
-        parts, sightings = [], batch
+    parts = warehouse.parts_of(LEVEL_HISTORY, batch)
+    sightings = _deciding_sightings(warehouse, batch, parts) if parts else batch
     starts = materialize(subscriptions.level_changes(sightings).drop("level_before"))
     return warehouse.replace(LEVEL_HISTORY, subscriptions.level_periods(starts), parts=parts, load_id=load_id)
 

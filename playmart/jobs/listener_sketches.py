@@ -28,4 +28,5 @@ def estimated_listeners(warehouse: Warehouse) -> DataFrame:
     """Each artist's ``listeners`` per week, and over all weeks in the row whose ``week_start`` is null."""
     sketches = warehouse.read(LISTENER_SKETCHES)
     spans = sketches.selectExpr("artist", "explode(array(week_start, NULL)) AS week_start", "sketch")
-    return spans.groupBy("artist", "week_start").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners"))
+    listeners = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("listeners")
+    return spans.groupBy("artist", "week_start").agg(listeners)

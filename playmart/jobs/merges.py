@@ -1,88 +1,84 @@
 """Extending the stored star from new batches by inserting only the rows that it lacks.
 
-Merging the same rows again adds nothing, so any of these jobs can simply be repeated after a stop.
+Merging the same rows again adds nothing, so any of these jobs can simply be repeated after a stop. Rows without a
+required value go to quarantine. Text limits are left to the loads that fill staging.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions import times
-from playmart.operators.constraints import conforming
+from playmart.operators.constraints import conforms
 from playmart.operators.joins import missing_from
 from playmart.plans import star
 from playmart.schema import DIMENSIONS, SONGPLAYS, TIME, Table
-from playmart.session import concurrently
+from playmart.session import concurrently, temporarily_materialized
 from playmart.warehouse import Load, Warehouse
+from playmart.warehouse.writing import day_of
 
 
-class DimensionMerge(NamedTuple):
-    """The distinct sound rows that a batch has for a dimension, and the load that added the new ones."""
+class Merge(NamedTuple):
+    """The load that added a batch's new rows, and how many sound rows the batch had in all."""
 
-    batch_rows: int
     load: Load
+    batch_rows: int
 
 
-def insert_missing(
-    warehouse: Warehouse, table: Table, rows: DataFrame, *, events: DataFrame | None = None, load_id: str | None = None
-) -> Load:
-    """Append those of the distinct rows that are neither stored nor in quarantine; bad rows go to quarantine.
+def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, load_id: str | None = None) -> Merge:
+    """Append those of the distinct rows that are neither stored nor in quarantine.
 
-    Args:
-        events: The log rows that ``rows`` derive from. A table with a time column is then searched only on
-            their days, so the cost follows the batch and not the history.
+    A table with a time column is searched only on the days of the rows, so the cost follows the batch and not
+    the history.
     """
-    prunable = events is not None and table.layout.time_column and warehouse.parts(table)
-    stored = warehouse.read(table, days=event_days(events) if prunable else None)
-    known = stored.unionByName(warehouse.rejects(table), allowMissingColumns=True)
-    return warehouse.append(table, missing_from(rows, known, table.loaded_columns), load_id=load_id, quarantine=True)
-
+    table = table.without_limits()
+    if not warehouse.loads(table):
+        load = warehouse.append(table, rows, load_id=load_id, quarantine=True)
+        return Merge(load, load.rows)
 
-def event_days(events: DataFrame) -> Collection[int]:
-    """The day numbers on which the log rows lie, by the millisecond or by the whole second."""
-    whole_second = f"ts div {times.SECOND_MS} * {times.SECOND_MS}"
-    days = star.having(events, "ts").select(times.day_number("ts"), times.day_number(whole_second)).distinct()
-    return {day for row in days.collect() for day in row}
+    measures = {"rows": F.count("*"), "sound": F.count_if(conforms(table)), "days": F.collect_set(day_of(table))}
+    with temporarily_materialized(rows, measures) as (batch, found):
+        days = found["days"] if table.layout.time_column else None
+        known = warehouse.read(table, days=days).unionByName(warehouse.rejects(table, days), allowMissingColumns=True)
+        missing = missing_from(batch, known, table.loaded_columns, max_rows=found["rows"])
+        return Merge(warehouse.append(table, missing, load_id=load_id, quarantine=True), found["sound"])
 
 
 def merge_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str | None = None) -> Load:
-    """Add the facts that matching the log rows to the catalog rows yields, however late the plays are.
+    """Add the facts that matching the log rows to the catalog yields, however late the plays are.
 
     Stored facts keep their ids, and new ones get greater ids.
     """
-    facts = star.facts(events, catalog)
-    return insert_missing(warehouse, SONGPLAYS, facts, events=star.plays(events), load_id=load_id)
+    return insert_missing(warehouse, SONGPLAYS, star.facts(events, catalog), load_id).load
 
 
 def backfill_plays(
-    warehouse: Warehouse, events: DataFrame, known_catalog: DataFrame, new_catalog: DataFrame, load_id: str | None = None
+    warehouse: Warehouse, events: DataFrame, old_catalog: DataFrame, new_catalog: DataFrame, load_id: str | None = None
 ) -> Load:
     """Add the facts of earlier plays that only new catalog records can match.
 
     Catalog batches repeat many known records, often the most played. Those are left out first, so that only the
     few plays that gain a match get past the join.
     """
-    novel = missing_from(new_catalog, known_catalog, ["artist_name", "title", "duration", "song_id", "artist_id"])
+    columns = ["artist_name", "title", "duration", "song_id", "artist_id"]
+    novel = missing_from(new_catalog.select(*columns).distinct(), old_catalog.select(*columns).distinct(), columns)
     return merge_plays(warehouse, events, novel, load_id)
 
 
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> Load:
     """Add the seconds of the plays that the time dimension lacks."""
-    plays = star.plays(events, "ts")
-    return insert_missing(warehouse, TIME, star.time(plays), events=plays, load_id=load_id)
+    return insert_missing(warehouse, TIME, star.time(star.having(events, "ts")), load_id).load
 
 
 def merge_dimensions(
     warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str | None = None
-) -> dict[Table, DimensionMerge]:
+) -> dict[Table, Merge]:
     """Extend the four dimensions. Nothing is updated: a changed user, song or artist gains a row."""
     rows = star.star_rows(events, catalog)
 
-    def merge(table: Table) -> DimensionMerge:
-        load = insert_missing(warehouse, table, rows[table], events=star.plays(events), load_id=load_id)
-        return DimensionMerge(conforming(rows[table], table).count(), load)
+    def merge(table: Table) -> Merge:
+        return insert_missing(warehouse, table, rows[table], load_id)
 
     return dict(zip(DIMENSIONS, concurrently(warehouse.spark, merge, DIMENSIONS), strict=True))

@@ -7,7 +7,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from playmart.plans import affinity, audience, catalog, charts, dashboard, estimates, quality, sessions, subscriptions
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS, WAREHOUSE_TABLES, Table
+from playmart.schema import (
+    ARTISTS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from playmart.warehouse import Warehouse
 
 # Each report's plan, and the tables to give it.

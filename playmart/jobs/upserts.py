@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import conforming
+from playmart.operators.constraints import conforms
 from playmart.operators.joins import lookup, missing_from
 from playmart.operators.ranking import last_per_group
 from playmart.plans import star
@@ -45,7 +45,7 @@ def upsert_users(
         "event_id AS last_event_id",
     )
     values = ", ".join(sightings.columns[1:])
-    parts = warehouse.parts_of(CURRENT_USERS, sightings) if warehouse.parts(CURRENT_USERS) else []
+    parts = warehouse.parts_of(CURRENT_USERS, sightings)
     stored = warehouse.read(CURRENT_USERS, parts=parts)
     latest = last_per_group(sightings, ["user_id"], ["last_ts", "last_event_id"])
 
@@ -76,18 +76,19 @@ def current_users(warehouse: Warehouse) -> DataFrame:
 def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """Replace all stored rows of each delivered song by its delivered rows, in one commit.
 
-    Records that break a constraint go to quarantine and replace nothing.
+    Records that lack a required value go to quarantine and replace nothing.
 
     Returns:
         ``song_id`` and ``action`` of each song that was 'inserted', or 'updated' to a different set of rows.
     """
-    stored = warehouse.read(SONGS)
-    batch = missing_from(star.songs(catalog), warehouse.rejects(SONGS), list(SONGS.columns))
-    delivered = conforming(batch, SONGS)
+    table = SONGS.without_limits()
+    stored = warehouse.read(table)
+    batch = missing_from(star.songs(catalog), warehouse.rejects(table), table.loaded_columns)
+    delivered = batch.where(conforms(table))
     delivered_ids = delivered.select("song_id").distinct()
     changes = materialize(_song_changes(lookup(stored, delivered_ids, "song_id", "left_semi"), delivered))
     others = lookup(stored, delivered_ids, "song_id", "left_anti")
-    warehouse.replace(SONGS, others.unionByName(batch), quarantine=True)
+    warehouse.replace(table, others.unionByName(batch), quarantine=True)
     return changes
 
 

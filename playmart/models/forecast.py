@@ -37,7 +37,8 @@ def forecast_locations(events: DataFrame, cutoff: date, horizon_days: int = 7) -
         exposure[offset % 7] += 0.5 ** ((-1 - offset) // 7 / HALF_LIFE_WEEKS)
     # Plays expected on each weekday per weighted play of the past. A weekday not seen yet gets the average.
     average = 1 / (sum(exposure) or 1)
-    rates = [total / (sum(totals) or 1) / days if days else average for total, days in zip(totals, exposure, strict=True)]
+    shares = [total / (sum(totals) or 1) for total in totals]
+    rates = [share / days if days else average for share, days in zip(shares, exposure, strict=True)]
 
     levels = daily.where("offset < 0").groupBy("location").agg(F.sum("weighted").alias("level"))
     coming = levels.selectExpr("*", f"explode(sequence(0, {horizon_days - 1})) AS offset")

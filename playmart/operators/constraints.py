@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schema import Table
@@ -54,7 +54,7 @@ def with_verdict(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
     return rows.selectExpr("*", f"inline(array({verdict})) AS (reason, column_name)")
 
 
-def conforming(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows that the table would accept."""
+def conforms(table: Table) -> Column:
+    """Whether the table would accept a row."""
     broken = " OR ".join(check.broken for check in table_checks(table)) or "false"
-    return rows.where(F.expr(f"({broken}) IS NOT TRUE"))
+    return F.expr(f"({broken}) IS NOT TRUE")

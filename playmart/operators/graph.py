@@ -95,9 +95,13 @@ def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: i
     Returns:
         ``node``, ``community``, the node's ``degree``, and the weight of its ties ``inside`` the community.
     """
-    ties, graph = materialize_and_measure(ties, weight=F.sum("weight"))
-    degrees = ties.groupBy("node").agg(F.sum("weight").alias("degree"))
-    nodes = degrees.selectExpr("node", "node AS community", "degree", "degree AS inside")
+    weights, graph = materialize_and_measure(ties, weight=F.sum("weight"))
+    ties = weights
+    for side in ("node", "peer"):
+        ties = lookup(ties, weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")), side)
+    ties = materialize(ties)
+    degrees = ties.selectExpr("node", "node_degree AS degree").distinct()
+    nodes = degrees.selectExpr("*", "xxhash64(node) AS community", "degree AS inside")
     modularity = 0.0
     for _ in range(max_passes if graph["weight"] else 0):
         peers = materialize(_join_best_community(ties, nodes, "node", "peer", graph["weight"]))
@@ -113,9 +117,8 @@ def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: i
 def _join_best_community(ties: DataFrame, settled: DataFrame, fixed: str, moving: str, total: int) -> DataFrame:
     """Put each ``moving`` vertex where its ties exceed most what chance would give it."""
     volumes = settled.groupBy("community").agg(F.sum("degree").alias("volume"))
-    degrees = ties.groupBy(moving).agg(F.sum("weight").alias("degree"))
-    labelled = lookup(ties, settled.select(fixed, "community"), fixed)
-    votes = labelled.groupBy(moving, "community").agg(F.sum("weight").alias("inside"))
-    options = lookup(lookup(votes, volumes, "community"), degrees, moving)
+    labelled = lookup(ties, settled.select(fixed, "community"), fixed).withColumnRenamed(f"{moving}_degree", "degree")
+    votes = labelled.groupBy(moving, "degree", "community").agg(F.sum("weight").alias("inside"))
+    options = lookup(votes, volumes, "community")
     choice = f"max(struct(inside - degree * (volume / {total}) AS surplus, community, inside)) AS best"
     return options.groupBy(moving, "degree").agg(F.expr(choice)).select(moving, "degree", "best.*")

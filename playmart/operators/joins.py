@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REPLICATION_LIMIT_BYTES = 64 * 1024 * 1024
+MAX_BROADCAST_HASHES = 2_000_000
 
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 16
@@ -22,13 +23,25 @@ def lookup(rows: DataFrame, side: DataFrame, keys: str | Sequence[str], how: str
     that turns out to be small.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    types, side_types = dict(rows.dtypes), dict(side.dtypes)
+    if any(types[key] != side_types[key] for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides to hash alike")
     spread = F.xxhash64(*keys)
     joined = rows.withColumn("_spread", spread).join(side.withColumn("_spread", spread), ["_spread", *keys], how)
     return joined.drop("_spread")
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no stored row in all of the columns. Nulls equal each other."""
+def missing_from(rows: DataFrame, stored: DataFrame, columns: Sequence[str], max_rows: int | None = None) -> DataFrame:
+    """The rows that equal no stored row in all of the columns. Nulls equal each other.
+
+    An anti-join shuffles its right side however few rows are on the left. If ``max_rows`` says that they are few,
+    their hashes are broadcast first, and only the stored rows with one of those hashes get past the scan.
+    """
+    if max_rows is not None and max_rows <= MAX_BROADCAST_HASHES:
+        types = dict(stored.dtypes)
+        digest = F.expr(f"xxhash64({', '.join(f'CAST(`{name}` AS {types[name]})' for name in columns)})")
+        wanted = F.broadcast(rows.select(digest.alias("_digest")))
+        stored = stored.join(wanted, digest == F.col("_digest"), "left_semi")
     others = stored.selectExpr(*(f"`{name}` AS `_stored_{name}`" for name in columns))
     same = " AND ".join(f"`{name}` <=> `_stored_{name}`" for name in columns)
     return rows.join(others, F.expr(same), "left_anti")

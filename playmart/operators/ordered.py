@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import HOUR_MS
 
-ROWS_PER_SLICE = 1_000_000
-MAX_SAMPLED_SLICES = 16_384
+ROWS_PER_SLICE = 50_000
+MAX_SAMPLED_SLICES = 4_096
 
 _SAMPLES_PER_SLICE = 8
 

@@ -79,7 +79,8 @@ def _giant_candidates(masks: DataFrame, k: int) -> DataFrame:
     offered = offers.selectExpr("bit", "prefix AS partner_prefix", "item AS partner")
     met = _blocked_join(searches, offered, "bit", "partner")
     best = top_per_group(met, ["prefix"], [F.expr("-bit_count(prefix & partner_prefix)"), "partner"], k + 1, "place")
-    return lookup(classed, best.select("prefix", "partner"), "prefix").where("item <> partner").select("item", "partner")
+    candidates = lookup(classed, best.select("prefix", "partner"), "prefix")
+    return candidates.where("item <> partner").select("item", "partner")
 
 
 def similar_sets(

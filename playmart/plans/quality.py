@@ -41,7 +41,9 @@ def key_conflicts(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
             f"if(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
             for name in sorted(others)
         )
-        keys = rows.groupBy(key).agg(F.expr("count(*) AS versions"), F.expr(f"concat_ws(',', {differing}) AS differing"))
+        keys = rows.groupBy(key).agg(
+            F.expr("count(*) AS versions"), F.expr(f"concat_ws(',', {differing}) AS differing")
+        )
         return keys.where("versions > 1").selectExpr(
             f"'{table.name}' AS table_name", f"string({key}) AS key_value", "versions", "differing"
         )

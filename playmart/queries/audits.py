@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import cleaning
-from playmart.operators.constraints import conforming
+from playmart.operators.constraints import conforms
 from playmart.plans import catalog, quality, sessions, star
 from playmart.schema import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, USERS
 from playmart.sources.dataset import Dataset
@@ -35,7 +35,7 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among the rows that a star load accepts: the facts that find no row, one or several in each dimension."""
     data = Dataset(spark, data_dir)
-    accepted = {table: conforming(rows, table) for table, rows in star.star_rows(data.log, data.catalog).items()}
+    accepted = {table: rows.where(conforms(table)) for table, rows in star.star_rows(data.log, data.catalog).items()}
     return quality.foreign_key_matches(accepted[SONGPLAYS], {table: accepted[table] for table in DIMENSIONS})
 
 

@@ -22,8 +22,9 @@ from playmart.sources import inspection
 from playmart.sources.archive import archived_path, restore_files
 from playmart.sources.dataset import Dataset
 from playmart.sources.json_lines import parse_records, read_lines
-from playmart.warehouse import Warehouse, placement
+from playmart.warehouse import Warehouse
 from playmart.warehouse.describe import describe_columns, describe_files
+from playmart.warehouse.writing import file_count
 
 
 def scan_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def load_json_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salvaged song line in the declared types, with nulls for values that do not fit, and its verdict."""
-    return parse_records(salvaged_lines(Dataset(spark, data_dir), songs=True), STAGING_SONGS).drop("line_text")
+    return parse_records(salvaged_lines(Dataset(spark, data_dir), STAGING_SONGS), STAGING_SONGS).drop("line_text")
 
 
 def load_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store(warehouse, {SONGS.unconstrained(): star.songs(catalog), ARTISTS.unconstrained(): star.artists(catalog)})
     warehouse.drop(SONGS)
     columns = {
-        table: [f"{warehouse.database.has(table)} AS table_exists", "count(*) AS row_count"] for table in (SONGS, ARTISTS)
+        table: [f"{warehouse.database.has(table)} AS table_exists", "count(*) AS row_count"]
+        for table in (SONGS, ARTISTS)
     }
     return table_summary(warehouse, columns)
 
@@ -126,7 +128,7 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the artist dimension in order of its key, and show the range of keys in each file."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    files = placement.file_count(data.size("song_catalog"))
+    files = file_count(data.size("song_catalog"))
     warehouse.append(ARTISTS.unconstrained(), star.artists(data.catalog), files=files)
     measures = ["min(artist_id) AS first_key", "max(artist_id) AS last_key", "count(*) AS row_count"]
     return describe_files(warehouse, ARTISTS, *map(F.expr, measures))
@@ -136,7 +138,7 @@ def distribute_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged catalog in files of equal size, and show the rows in each."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(STAGING_SONGS.unconstrained(), data.catalog, files=placement.file_count(data.size("song_catalog")))
+    warehouse.append(STAGING_SONGS.unconstrained(), data.catalog, files=file_count(data.size("song_catalog")))
     return describe_files(warehouse, STAGING_SONGS, F.expr("count(*) AS row_count"))
 
 

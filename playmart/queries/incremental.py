@@ -46,13 +46,12 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the four stored dimensions from both batches, and count what each gained."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    history = star.star_rows(data.log, data.catalog)
-    before = store(warehouse, {table: history[table] for table in DIMENSIONS}, quarantine=True)
+    before = merges.merge_dimensions(warehouse, data.log, data.catalog)
     merged = merges.merge_dimensions(warehouse, data.log_batch, data.catalog_batch)
 
     def columns(table: Table) -> list[str]:
         return [
-            constant(before[table].rows, "bigint", "rows_before"),
+            constant(before[table].load.rows, "bigint", "rows_before"),
             constant(merged[table].batch_rows, "bigint", "batch_rows"),
             constant(merged[table].load.rows, "bigint", "rows_added"),
             "count(*) AS rows_after",
@@ -74,7 +73,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song dimension after the catalog batch has replaced the songs it delivers, with what happened to each."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(SONGS, star.songs(data.catalog), quarantine=True)
+    merges.insert_missing(warehouse, SONGS, star.songs(data.catalog))
     changes = upserts.upsert_songs(warehouse, data.catalog_batch)
     return lookup(warehouse.read(SONGS), changes, "song_id", "left").fillna({"action": "kept"})
 
@@ -101,8 +100,8 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: stage the raw files on top of the history and merge what is new into the star."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    staging = {STAGING_EVENTS.unconstrained(): data.log, STAGING_SONGS.unconstrained(): data.catalog}
-    store(warehouse, staging | star.star_rows(data.log, data.catalog), quarantine=True)
+    history = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.star_rows(data.log, data.catalog)}
+    store(warehouse, {table.without_limits(): rows for table, rows in history.items()}, quarantine=True)
     updates.update_warehouse(warehouse, restored_delivery(data), run_id="delivery")
 
     def columns(table: Table) -> list[str]:

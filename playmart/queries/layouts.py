@@ -10,8 +10,9 @@ from playmart.plans import charts, dashboard, quality, star
 from playmart.queries.support import staged_facts, store
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
 from playmart.sources.dataset import Dataset
-from playmart.warehouse import Warehouse, placement
+from playmart.warehouse import Warehouse
 from playmart.warehouse.describe import describe_files
+from playmart.warehouse.writing import MIN_FILES, file_count
 
 
 def colocate_songs_and_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def star_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_time_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension in order, and show the range of time in each file."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(TIME, star.time(star.having(Dataset(spark, data_dir).log, "ts")), files=placement.MIN_FILES)
+    warehouse.append(TIME, star.time(star.having(Dataset(spark, data_dir).log, "ts")), files=MIN_FILES)
     measures = ["min(start_time) AS first_time", "max(start_time) AS last_time", "count(*) AS row_count"]
     return describe_files(warehouse, TIME, *map(F.expr, measures))
 
@@ -45,7 +46,7 @@ def spread_staging_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged log in files of equal size whatever its skew, and show the rows and plays in each."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    warehouse.append(STAGING_EVENTS.unconstrained(), data.log, files=placement.file_count(data.size("activity_log")))
+    warehouse.append(STAGING_EVENTS.unconstrained(), data.log, files=file_count(data.size("activity_log")))
     measures = ["count(*) AS row_count", f"count_if({star.IS_PLAY}) AS plays"]
     return describe_files(warehouse, STAGING_EVENTS, *map(F.expr, measures))
 

@@ -152,7 +152,7 @@ def load_intact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     folder = restore_files(data.table("salvaged_lines"), lines_per_piece=None)
     file_loads.load_intact_files(warehouse, folder, data.log_paths())
-    return file_loads.file_outcomes(warehouse)
+    return file_loads.file_outcomes(warehouse).withColumn("file_path", archived_path("file_path"))
 
 
 def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def _per_dataset(
     data: Dataset, inspect: Callable[[SparkSession, str], DataFrame], lines_per_piece: int | None = LINES_PER_PIECE
 ) -> DataFrame:
     def inspected(name: str) -> DataFrame:
-        folder = restore_files(data.table(f"{name}_lines"), lines_per_piece)
+        folder = restore_files(data.table(f"{name}_lines"), lines_per_piece=lines_per_piece)
         return inspect(data.spark, folder).select(F.lit(name).alias("dataset"), "*")
 
     return inspected("log").unionByName(inspected("song"))

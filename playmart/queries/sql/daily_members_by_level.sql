@@ -1,6 +1,7 @@
 -- uses: log
 WITH sightings AS (
-    SELECT userid, day, max(level) AS level, lag(max(level)) OVER in_time AS level_before, lead(day) OVER in_time AS next_day
+    SELECT userid, day, max(level) AS level, lag(max(level)) OVER in_time AS level_before,
+           lead(day) OVER in_time AS next_day
     FROM log WHERE userid IS NOT NULL AND ts IS NOT NULL AND level IN ('free', 'paid')
     GROUP BY userid, ts, day WINDOW in_time AS (PARTITION BY userid ORDER BY ts)
 ),

@@ -9,7 +9,8 @@ all_loads (table_name, step, sound, rejected, different) AS (
 ),
 etl_steps AS (
     SELECT table_name, step,
-           CASE WHEN step = failed_step THEN 'failed' WHEN step > failed_step THEN 'skipped' ELSE 'loaded' END AS status,
+           CASE WHEN step = failed_step THEN 'failed' WHEN step > failed_step THEN 'skipped' ELSE 'loaded' END
+               AS status,
            if(status = 'loaded', sound, 0) AS row_count, if(status = 'loaded', different, 0) AS distinct_rows
     FROM (SELECT *, min(step) FILTER (rejected > 0) OVER () AS failed_step FROM all_loads)
 )

@@ -50,10 +50,10 @@ records AS (
 ),
 log_records AS (
     SELECT salvaged, file_path, line_no, v[1] AS artist, v[2] AS auth, v[3] AS firstname, v[4] AS gender,
-           v[5]::INT AS iteminsession, v[6] AS lastname, v[7]::DECIMAL(18, 5) AS length, v[8] AS level, v[9] AS location,
-           v[10] AS method, v[11] AS page, v[12]::DECIMAL(18, 0) AS registration, v[13]::BIGINT AS sessionid,
-           v[14] AS song, v[15]::INT AS status, v[16]::BIGINT AS ts, v[17] AS useragent, v[18]::BIGINT AS userid,
-           reason, column_name
+           v[5]::INT AS iteminsession, v[6] AS lastname, v[7]::DECIMAL(18, 5) AS length, v[8] AS level,
+           v[9] AS location, v[10] AS method, v[11] AS page, v[12]::DECIMAL(18, 0) AS registration,
+           v[13]::BIGINT AS sessionid, v[14] AS song, v[15]::INT AS status, v[16]::BIGINT AS ts,
+           v[17] AS useragent, v[18]::BIGINT AS userid, reason, column_name
     FROM records WHERE dataset = 'log'
 ),
 song_records AS (

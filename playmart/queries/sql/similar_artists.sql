@@ -11,6 +11,7 @@ pairs AS (
     WHERE a.artist_id <> b.artist_id GROUP BY a.artist_id, b.artist_id
 )
 SELECT artist_id,
-       (row_number() OVER (PARTITION BY artist_id ORDER BY shared_sessions DESC, similar_artist_id))::INT AS similar_rank,
+       (row_number() OVER (PARTITION BY artist_id ORDER BY shared_sessions DESC, similar_artist_id))::INT
+           AS similar_rank,
        similar_artist_id, shared_sessions, jaccard
 FROM pairs QUALIFY similar_rank <= 5

@@ -1,6 +1,7 @@
 -- uses: log
 WITH marked AS (
-    SELECT *, min(ts) FILTER (level = 'free') OVER own AS free_start, min(ts) FILTER (level = 'paid') OVER own AS paid_start
+    SELECT *, min(ts) FILTER (level = 'free') OVER own AS free_start,
+           min(ts) FILTER (level = 'paid') OVER own AS paid_start
     FROM log WHERE userid IS NOT NULL AND ts IS NOT NULL WINDOW own AS (PARTITION BY userid)
 ),
 judged AS (

@@ -20,9 +20,9 @@ def stream_load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage sound and salvaged log files as they land, setting bad lines aside."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    sound = data.table("log_lines").selectExpr("'sound/' || file_path AS file_path", "line_no", "line_text")
-    salvaged = salvaged_lines(data, songs=False).selectExpr("'salvaged/' || file_path", "line_no", "line_text")
-    folder = restore_files(sound.union(salvaged))
+    folder = scratch_folder(spark, "landing")
+    restore_files(data.table("log_lines"), f"{folder}/sound")
+    restore_files(salvaged_lines(data, STAGING_EVENTS), f"{folder}/salvaged")
     lines = stream_lines(spark, folder, files_per_batch(read_lines(spark, folder)))
     loads.stage_events(warehouse, lines, data.log_paths(), _once(spark)).awaitTermination()
     return warehouse.read(STAGING_EVENTS)
@@ -32,21 +32,24 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from the log as a stream."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    loads.maintain_songplays(warehouse, replay(data.log), data.catalog, _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    loads.maintain_songplays(warehouse, events, data.catalog, _once(spark)).awaitTermination()
     return warehouse.read(SONGPLAYS)
 
 
 def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the time dimension from the log as a stream, never storing a second twice."""
     warehouse = Warehouse.scratch(spark)
-    loads.maintain_time(warehouse, replay(Dataset(spark, data_dir).log), _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    loads.maintain_time(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(TIME)
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest name and level current from the log as a stream."""
     warehouse = Warehouse.scratch(spark)
-    loads.maintain_current_users(warehouse, replay(Dataset(spark, data_dir).log), _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    loads.maintain_current_users(warehouse, events, _once(spark)).awaitTermination()
     return upserts.current_users(warehouse).drop("action")
 
 
@@ -54,23 +57,31 @@ def stream_weekend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weekend's top ten after each batch of the log."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    monitors.monitor_weekend_chart(warehouse, replay(data.log), data.catalog, _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    monitors.monitor_weekend_chart(warehouse, events, data.catalog, _once(spark)).awaitTermination()
     return warehouse.read(monitors.WEEKEND_CHART)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep requests, plays, failures and listeners per hour and level current from the log as a stream."""
     warehouse = Warehouse.scratch(spark)
-    monitors.monitor_hourly_activity(warehouse, replay(Dataset(spark, data_dir).log), _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    monitors.monitor_hourly_activity(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(monitors.HOURLY_ACTIVITY)
 
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's stream of plays into spells of continuous listening."""
     warehouse = Warehouse.scratch(spark)
-    monitors.monitor_listening_spells(warehouse, replay(Dataset(spark, data_dir).log), _once(spark)).awaitTermination()
+    events = _log_stream(spark, data_dir)
+    monitors.monitor_listening_spells(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(monitors.LISTENING_SPELLS)
 
 
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    data = Dataset(spark, data_dir)
+    return replay(data.log, data.path("activity_log"))
+
+
 def _once(spark: SparkSession) -> Schedule:
     return Schedule(checkpoint=scratch_folder(spark, "checkpoint"))

@@ -6,12 +6,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playmart.jobs.etl import Delivery
-from playmart.jobs.file_loads import SONG_FOLDER
+from playmart.jobs.file_loads import lines_for
 from playmart.plans import star
-from playmart.schema import Table
+from playmart.schema import STAGING_TABLES, Table
 from playmart.session import concurrently
 from playmart.sources.archive import restore_files
 from playmart.sources.dataset import Dataset
@@ -28,15 +27,14 @@ def restored_delivery(data: Dataset, with_salvaged: bool = False) -> Delivery:
     """The archived log and song files, laid out in folders. Salvaged files get folders of their own."""
     archives = [data.table("log_lines"), data.table("song_lines")]
     if with_salvaged:
-        archives += [salvaged_lines(data, songs=False), salvaged_lines(data, songs=True)]
+        archives += [salvaged_lines(data, table) for table in STAGING_TABLES]
     folders = list(concurrently(data.spark, restore_files, archives))
     return Delivery(folders[0::2], folders[1::2], data.log_paths())
 
 
-def salvaged_lines(data: Dataset, songs: bool) -> DataFrame:
-    """The salvaged lines of song files, or those of log files."""
-    is_song = F.col("file_path").startswith(SONG_FOLDER)
-    return data.table("salvaged_lines").where(is_song if songs else ~is_song)
+def salvaged_lines(data: Dataset, table: Table) -> DataFrame:
+    """The salvaged lines that are meant for one staging table."""
+    return lines_for(table, data.table("salvaged_lines"))
 
 
 def store(warehouse: Warehouse, tables: Mapping[Table, DataFrame], quarantine: bool = False) -> dict[Table, Load]:

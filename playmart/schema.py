@@ -53,6 +53,10 @@ class Table:
         """The columns that a load supplies: all but the identity."""
         return [name for name in self.columns if name != self.identity]
 
+    def without_limits(self) -> Table:
+        """The same table, accepting text of any length."""
+        return replace(self, max_lengths={})
+
     def unconstrained(self) -> Table:
         """The same table, accepting every row."""
         return replace(self, required=(), max_lengths={})

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playmart.filesystem import FileSystem
+from playmart.filesystem import FileSystem, FreshFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -49,8 +49,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The URI of an unused path inside the shared folder."""
-    root = shared_folder(spark)
-    return f"{FileSystem(spark, root).qualify(root)}/playmart-{label}-{uuid.uuid4().hex[:12]}"
+    return _fresh_scratch(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,16 +57,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors, and gives the optimizer the true size.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and evaluate aggregates over them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+    return _written_and_measured(rows, scratch_folder(rows.sparkSession, "step"), metrics)
+
+
+@contextmanager
+def temporarily_materialized(rows: DataFrame, metrics: Mapping[str, Column]) -> Iterator[tuple[DataFrame, dict]]:
+    """Like :func:`materialize_and_measure`, but the files are removed on leaving the block."""
+    folder = _fresh_scratch(rows.sparkSession, "step")
+    try:
+        yield _written_and_measured(rows, folder.path, metrics)
+    finally:
+        folder.discard()
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
@@ -79,3 +84,20 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         for future in [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]:
             yield future.result()
+
+
+def _fresh_scratch(spark: SparkSession, label: str) -> FreshFolder:
+    root = shared_folder(spark)
+    files = FileSystem(spark, root)
+    return files.fresh_folder(f"{files.qualify(root)}/playmart-{label}-")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _written_and_measured(rows: DataFrame, folder: str, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = _written(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), folder)
+    return stored, observation.get

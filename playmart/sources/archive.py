@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain, groupby
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.filesystem import FileSystem
 from playmart.session import scratch_folder
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 
 # No escaped path contains this.
 _PIECE_MARK = "%piece-"
@@ -32,15 +33,20 @@ _ESCAPES = {
 }
 
 
-def restore_files(lines: DataFrame, lines_per_piece: int | None = LINES_PER_PIECE) -> str:
-    """Write the archived lines, unchanged, as files at their paths under a new shared folder, and return it.
+def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = LINES_PER_PIECE) -> str:
+    """Write the archived lines, unchanged, as files at their paths under a folder, and return it.
 
+    By default the folder is a new one in the shared folder. The executors reach it through ``pyarrow.fs``.
     One task streams each file. So that a huge file does not hold up the rest, its lines after the first
     ``lines_per_piece`` go to numbered pieces beside it. Pass None where the file itself is the unit of work.
     """
     spark = lines.sparkSession
-    folder = scratch_folder(spark, "delivery")
-    FileSystem(spark, folder).make_folder(folder)
+    folder = folder or scratch_folder(spark, "delivery")
+    file_system = FileSystem(spark, folder)
+    folder = file_system.qualify(folder)
+    file_system.make_folder(folder)
+    # Hadoop's scheme for S3 is not Arrow's.
+    uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
 
     path = _stored_path(F.col("file_path"))
     if lines_per_piece:
@@ -49,7 +55,7 @@ def restore_files(lines: DataFrame, lines_per_piece: int | None = LINES_PER_PIEC
 
     # Defined here so that it is sent to the executors by value; they need no copy of this package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(quote(folder, safe=":/@"))
+        files, root = pyarrow.fs.FileSystem.from_uri(uri)
         rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True) for batch in batches)
         for name, file_rows in groupby(rows, key=itemgetter(0)):
             target = f"{root}/{name}"

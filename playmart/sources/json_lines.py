@@ -55,7 +55,7 @@ def with_object(lines: DataFrame, name: str, shape: StructType | MapType, text:
 
 
 def parse_records(lines: DataFrame, table: Table, paths: Mapping[str, str] | None = None) -> DataFrame:
-    """Turn each non-blank line into the table's loaded columns, and judge it.
+    """Turn each non-blank line into the table's loaded columns, and check it.
 
     Args:
         lines: Rows with a ``line_text``. All their columns are kept.
@@ -86,7 +86,9 @@ def parse_records(lines: DataFrame, table: Table, paths: Mapping[str, str] | Non
 
 
 def _with_file_path(text: DataFrame) -> DataFrame:
-    return text.selectExpr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path", "value AS line_text")
+    located = text.selectExpr("_metadata.file_path AS uri", "value AS line_text")
+    path = "if(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri)"
+    return located.selectExpr(f"{path} AS file_path", "line_text")
 
 
 def _with_fields(lines: DataFrame, name: str, text: str, steps: Mapping[str, JsonPath | None]) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import times
-from playmart.jobs.daily_totals import touched_days
 from playmart.jobs.merges import insert_missing
 from playmart.operators.intervals import merge_intervals
+from playmart.operators.joins import missing_from
 from playmart.plans import charts, star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, Layout, Table
 from playmart.streaming.runner import Schedule, start
@@ -57,7 +57,7 @@ def update_weekend_chart(warehouse: Warehouse, events: DataFrame, catalog: DataF
     """Add the batch's unseen weekend facts to the running count of each title, and publish the top ten."""
     plays = star.plays(events).withColumn("second", times.second_of("ts"))
     plays = plays.where(times.weekday_name("`second`").isin(*times.WEEKEND))
-    added = insert_missing(warehouse, WEEKEND_PLAYS, star.facts(plays, catalog), events=plays, load_id=load_id)
+    added = insert_missing(warehouse, WEEKEND_PLAYS, star.facts(plays, catalog), load_id).load
     increments = charts.title_counts(warehouse.read(WEEKEND_PLAYS, load=added), star.songs(catalog))
     counts = warehouse.read(WEEKEND_COUNTS).unionByName(increments).groupBy("title").agg(F.sum("count").alias("count"))
     warehouse.replace(WEEKEND_COUNTS, counts, load_id=load_id)
@@ -65,21 +65,24 @@ def update_weekend_chart(warehouse: Warehouse, events: DataFrame, catalog: DataF
 
 
 def update_hourly_activity(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
-    """Remember the batch's unseen requests, and count the hours of their days again."""
+    """Add the batch's unseen requests, and the listeners who are new to their hour, to the stored hours."""
     requests = star.having(events, "ts").select(*_REQUEST).distinct().withColumn("hour_start", times.hour_of("ts"))
-    added = warehouse.read(REQUESTS, load=insert_missing(warehouse, REQUESTS, requests, events=events, load_id=load_id))
-    days = list(touched_days(added))
+    load = insert_missing(warehouse, REQUESTS, requests, load_id).load
+    added = warehouse.read(REQUESTS, load=load)
+    earlier = warehouse.read(REQUESTS, days=load.days, before=load)
+
+    hour = ["hour_start", "level"]
+    listeners = star.plays(added, "userid").select(*hour, "userid").distinct()
+    newcomers = missing_from(listeners, star.plays(earlier, "userid"), listeners.columns, max_rows=load.rows)
+    counts = ["1 AS events", f"int({star.IS_PLAY}) AS plays", "int(status >= 400) AS failures"]
     parts = warehouse.parts_of(HOURLY_ACTIVITY, added)
-    hours = warehouse.read(REQUESTS, days=days).groupBy("hour_start", "level")
-    recounted = hours.agg(
-        F.expr("count(*) AS events"),
-        F.expr(f"count_if({star.IS_PLAY}) AS plays"),
-        F.expr("count_if(status >= 400) AS failures"),
-        F.expr(f"count(DISTINCT if({star.IS_PLAY}, userid, NULL)) AS listeners"),
+    contributions = (
+        warehouse.read(HOURLY_ACTIVITY, parts=parts)
+        .unionByName(added.selectExpr(*hour, *counts), allowMissingColumns=True)
+        .unionByName(newcomers.selectExpr(*hour, "1 AS listeners"), allowMissingColumns=True)
     )
-    untouched = ~F.expr("unix_date(CAST(hour_start AS DATE))").isin(days)
-    kept = warehouse.read(HOURLY_ACTIVITY, parts=parts).where(untouched)
-    warehouse.replace(HOURLY_ACTIVITY, recounted.unionByName(kept), parts=parts, load_id=load_id)
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in HOURLY_ACTIVITY.columns if name not in hour]
+    warehouse.replace(HOURLY_ACTIVITY, contributions.groupBy(*hour).agg(*totals), parts=parts, load_id=load_id)
 
 
 def update_listening_spells(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
@@ -88,16 +91,19 @@ def update_listening_spells(warehouse: Warehouse, events: DataFrame, load_id: st
     Spells are stored by the week in which they end. Those that ended before the batch's earliest play could reach
     them are neither read nor rewritten.
     """
-    plays = star.plays(events, "userid", "ts").selectExpr("userid AS user_id", "ts AS first", "ts AS last", "1L AS weight")
+    plays = star.plays(events, "userid", "ts").selectExpr("userid AS user_id", "ts AS first", "ts AS last")
     parts = warehouse.parts(LISTENING_SPELLS)
     if parts:
-        reach = plays.select(times.from_millis(f"first - {SPELL_GAP_MS}").alias("ended"))
-        reached = [int(part) for part in warehouse.parts_of(LISTENING_SPELLS, reach)]
-        parts = [part for part in parts if reached and int(part) >= min(reached)]
+        reach = plays.select(times.from_millis(f"min(first) - {SPELL_GAP_MS}").alias("ended"))
+        first_week = reach.selectExpr(LISTENING_SPELLS.layout.part).first()[0]
+        parts = [part for part in parts if first_week is not None and int(part) >= first_week]
     stored = warehouse.read(LISTENING_SPELLS, parts=parts).select(
-        "user_id", times.to_millis("started").alias("first"), times.to_millis("ended").alias("last"), "plays"
+        "user_id",
+        times.to_millis("started").alias("first"),
+        times.to_millis("ended").alias("last"),
+        F.col("plays").alias("weight"),
     )
-    merged = merge_intervals(stored.withColumnRenamed("plays", "weight").unionByName(plays), ["user_id"], SPELL_GAP_MS)
+    merged = merge_intervals(stored.unionByName(plays.withColumn("weight", F.lit(1))), ["user_id"], SPELL_GAP_MS)
     spells = merged.select(
         "user_id",
         times.from_millis("first").alias("started"),

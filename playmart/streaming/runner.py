@@ -58,10 +58,15 @@ def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     return max(1, math.ceil(len(files.inputFiles()) / batches))
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers stored rows, unchanged, in several batches of files."""
+def replay(rows: DataFrame, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stream that delivers the Parquet table at ``path``, read as ``rows``, unchanged and in several batches.
+
+    A table of many files is streamed where it lies. One with too few is first copied into smaller files.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(folder)
-    per_batch = files_per_batch(spark.read.schema(rows.schema).parquet(folder), batches)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    if len(rows.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay")
+        rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    reader = spark.readStream.schema(rows.schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch(rows, batches)).parquet(path)

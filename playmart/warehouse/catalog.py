@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from playmart.schema import Table
 from playmart.warehouse.ledger import WHOLE
-from playmart.warehouse.placement import PART
 
 LOAD_NO = "load_no"
+PART = "part"
 
 Partition = tuple[int, str]
 
 
 class Database:
-    """A Spark database whose tables have one partition for each committed load and part."""
+    """A Spark database of external tables, with one partition for each committed load and part."""
 
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int) -> None:
         self._spark = spark
-        self._buckets = buckets
+        self.buckets = buckets
         self.name = name
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(location)}")
 
@@ -31,17 +31,19 @@ class Database:
     def has(self, table: Table) -> bool:
         return self._spark.catalog.tableExists(self._qualified(table.name))
 
-    def create(self, table: Table, existing_folder: str | None = None) -> None:
-        """Create a managed table, or an external one over files that are there already."""
-        layout = table.layout
-        partitioning = f"{LOAD_NO} int, {PART} string" if layout.part else f"{LOAD_NO} int"
-        clauses = [f"({table.ddl}) USING parquet PARTITIONED BY ({partitioning})"]
-        if layout.distribution_key:
-            order = f"SORTED BY ({layout.sort_key})" if layout.sort_key else ""
-            clauses.append(f"CLUSTERED BY ({layout.distribution_key}) {order} INTO {self._buckets} BUCKETS")
-        if existing_folder:
-            clauses.append(f"LOCATION {_quoted(existing_folder)}")
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {self._qualified(table.name)} {' '.join(clauses)}")
+    def declare(self, table: Table, folder: str, partitions: Mapping[Partition, str]) -> None:
+        """Create the table unless it exists, and make it consist of exactly these partitions."""
+        name = self._qualified(table.name)
+        if self.has(table):
+            known = {_parse_partition(row[0]) for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        else:
+            self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {self._definition(table)} LOCATION {_quoted(folder)}")
+            known = set()
+        if outdated := known - partitions.keys():
+            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_clause, outdated))}")
+        if new := partitions.keys() - known:
+            additions = " ".join(f"{_partition_clause(key)} LOCATION {_quoted(partitions[key])}" for key in new)
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
 
     def drop(self, table: Table) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table.name)}")
@@ -50,16 +52,6 @@ class Database:
         self._spark.catalog.refreshTable(self._qualified(table.name))
         return self._spark.table(self._qualified(table.name)).drop(LOAD_NO, PART)
 
-    def set_partitions(self, table: Table, folders: Mapping[Partition, str]) -> None:
-        """Make the table consist of exactly these partitions."""
-        name = self._qualified(table.name)
-        known = {_parse_partition(row[0]) for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        if outdated := known - folders.keys():
-            self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_clause, outdated))}")
-        if new := folders.keys() - known:
-            additions = " ".join(f"{_partition_clause(key)} LOCATION {_quoted(folders[key])}" for key in new)
-            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
-
     def write_files(self, table: Table, writer: DataFrameWriter, folder: str) -> None:
         """Write files that can become partitions of the table, without making them visible.
 
@@ -69,7 +61,7 @@ class Database:
         if not layout.distribution_key:
             writer.parquet(folder)
             return
-        writer = writer.bucketBy(self._buckets, layout.distribution_key)
+        writer = writer.bucketBy(self.buckets, layout.distribution_key)
         if layout.sort_key:
             writer = writer.sortBy(layout.sort_key)
         stand_in = self._qualified(f"writing_{table.name}_{uuid.uuid4().hex[:12]}")
@@ -78,6 +70,15 @@ class Database:
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {stand_in}")
 
+    def _definition(self, table: Table) -> str:
+        layout = table.layout
+        partitioning = f"{LOAD_NO} int, {PART} string" if layout.part else f"{LOAD_NO} int"
+        definition = f"({table.ddl}) USING parquet PARTITIONED BY ({partitioning})"
+        if not layout.distribution_key:
+            return definition
+        order = f"SORTED BY ({layout.sort_key})" if layout.sort_key else ""
+        return f"{definition} CLUSTERED BY ({layout.distribution_key}) {order} INTO {self.buckets} BUCKETS"
+
     def _qualified(self, table_name: str) -> str:
         return f"`{self.name}`.`{table_name}`"
 

@@ -3,11 +3,11 @@
 Every load is written to a new folder and audited during that write. It is published, by one receipt in the
 table's ledger, only if the audit passes::
 
-    <location>/<table>/_loads/000000001-load-<random>.json
+    <location>/<table>/_loads/000000001.json
     <location>/<table>/load-<random>/verdict=accepted/[part=<value>/]*.parquet
     <location>/<table>/load-<random>/verdict=rejected/*.parquet
 
-So a load is all or nothing, and a job that is repeated under the same load id does no work twice.
+So a load is all or nothing, and a job that is repeated under the same load id stores nothing twice.
 Each table must have one writer at a time.
 """
 
@@ -20,19 +20,17 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.filesystem import FileSystem, FreshFolder
-from playmart.operators.constraints import VERDICT_COLUMNS, table_checks, with_verdict
-from playmart.operators.identity import with_unique_ids
+from playmart.operators.constraints import VERDICT_COLUMNS
 from playmart.operators.literals import literal_rows
 from playmart.schema import Table
 from playmart.session import scratch_folder
-from playmart.warehouse import placement
-from playmart.warehouse.catalog import Database
+from playmart.warehouse.catalog import PART, Database
 from playmart.warehouse.ledger import WHOLE, Ledger, Load
-from playmart.warehouse.placement import DAY_INDEX, PART
+from playmart.warehouse.writing import ACCEPTED_FOLDER, DAY_INDEX, REJECTED_FOLDER, SOURCE_COLUMNS, part_of, write_load
 
 MIN_BUCKETS = 8
 
@@ -40,20 +38,22 @@ MIN_BUCKETS = 8
 LARGE_BUCKET_BYTES = 256 * 1024 * 1024
 LARGE_BUCKET_FACTOR = 2
 
-_SOURCE_COLUMNS = ("file_path", "line_text")
+_LOAD_PREFIX = "load-"
 
 
 class LoadFailed(Exception):
     """Rows broke a table's rules, so their whole load was refused."""
 
-    def __init__(self, table_name: str, violating_rows: int, example: dict) -> None:
+    def __init__(
+        self, table_name: str, violating_rows: int, reason: str, column_name: str | None, file_path: str | None = None
+    ) -> None:
         self.table_name = table_name
         self.violating_rows = violating_rows
-        self.reason = example["reason"]
-        self.column_name = example["column_name"]
-        place = f"{table_name}.{self.column_name}" if self.column_name else table_name
-        source = f" from {example['file_path']}" if example.get("file_path") else ""
-        super().__init__(f"{violating_rows} rows refused, for example {self.reason} in {place}{source}")
+        self.reason = reason
+        self.column_name = column_name
+        place = f"{table_name}.{column_name}" if column_name else table_name
+        source = f" from {file_path}" if file_path else ""
+        super().__init__(f"{violating_rows} rows refused, for example {reason} in {place}{source}")
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,9 @@ class PendingLoad:
 class Warehouse:
     """The tables under one location.
 
+    It deletes only files that it has written itself. Files of earlier runs that are dropped, superseded or
+    unfinished are never read again, and :meth:`unused_folders` lists them for whatever expires your storage.
+
     Args:
         location: A folder on any file system that Spark can write to.
         database: The name in the Spark catalog; by default derived from the location.
@@ -82,6 +85,7 @@ class Warehouse:
         self.spark = spark
         self._files = FileSystem(spark, location)
         self._ledgers: dict[str, Ledger] = {}
+        self._own_folders: dict[str, FreshFolder] = {}
         self.location = self._files.qualify(location)
         self.buckets = self._settle_buckets(buckets)
         name = database or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
@@ -96,19 +100,19 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def create(self, table: Table) -> None:
-        """Create the table unless it exists. A catalog that has forgotten a stored table learns of it again."""
-        self._declare(table)
-        if self.loads(table):
-            self._update_catalog(table)
+        """Create the table unless it exists, and show the catalog exactly the loads that are committed."""
+        live = self._ledger(table).live_parts()
+        partitions = {(load.number, part): self._data_folder(table, load, part) for load, part in live}
+        self.database.declare(table, self._folder(table), partitions)
 
     def drop(self, table: Table) -> None:
-        """Drop the table if it exists.
-
-        As always in Spark, the catalog frees the files of a table that it manages. Files of a table that it
-        merely learned of again stay on disk, are never read, and show up in :meth:`unused_folders`.
-        """
+        """Drop the table with its rows and quarantine, if it exists."""
+        dropped = self.loads(table)
         self._ledger(table).record_drop()
         self.database.drop(table)
+        for load in dropped:
+            if load.folder in self._own_folders:
+                self._own_folders.pop(load.folder).discard()
 
     def loads(self, table: Table) -> list[Load]:
         return self._ledger(table).loads()
@@ -121,8 +125,12 @@ class Warehouse:
         return sorted({part for _, part in self._ledger(table).live_parts()})
 
     def parts_of(self, table: Table, rows: DataFrame) -> list[str]:
-        """The parts of the table to which the rows belong."""
-        return [part for (part,) in rows.select(placement.part_of(table, self.buckets)).distinct().collect()]
+        """The stored parts of the table to which any of the rows belong."""
+        stored = self.parts(table)
+        if not stored:
+            return []
+        wanted = {part for (part,) in rows.select(part_of(table, self.buckets)).distinct().collect()}
+        return [part for part in stored if part in wanted]
 
     def read(
         self,
@@ -141,43 +149,52 @@ class Warehouse:
             self._data_folder(table, holder, part)
             for holder, part in self._ledger(table).live_parts()
             if (parts is None or part in parts)
+            and (days is None or not set(days).isdisjoint(holder.days))
             and (load is None or holder.number == load.number)
             and (before is None or holder.number < before.number)
         ]
         if days is None:
             return self._scan(folders, table.ddl)
-        on_days = f"{DAY_INDEX} IN ({', '.join(map(str, sorted(days)))})" if days else "false"
-        return self._scan(folders, f"{table.ddl}, {DAY_INDEX} int").where(on_days).drop(DAY_INDEX)
+        return self._scan(folders, f"{table.ddl}, {DAY_INDEX} int").where(_on_days(days)).drop(DAY_INDEX)
 
     def read_colocated(self, table: Table, large_bucket_bytes: int = LARGE_BUCKET_BYTES) -> DataFrame:
         """Read bucket by bucket, so that joins and aggregates on the distribution key need no shuffle.
 
-        That gives each bucket to one task. If a hot key has made one far larger than the rest, the table is
-        read in ordinary splits instead.
+        That gives each bucket to one task. If a hot key has made one far larger than the rest, or the table has
+        no buckets, it is read in ordinary splits instead.
         """
         folders = [self._data_folder(table, load, part) for load, part in self._ledger(table).live_parts()]
-        if folders and self._files.size(self._folder(table)) > large_bucket_bytes:
+        if not folders or not table.layout.distribution_key:
+            return self.read(table)
+        if self._files.size(self._folder(table)) > large_bucket_bytes:
             files = self.spark.read.format("binaryFile").load(folders)
-            sizes = files.groupBy(F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)).agg(F.sum("length").alias("size"))
+            bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
+            sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
             largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
             if largest > max(large_bucket_bytes, LARGE_BUCKET_FACTOR * total / self.buckets):
                 return self.read(table)
         self.create(table)
         return self.database.read(table)
 
-    def rejects(self, table: Table) -> DataFrame:
-        """The table's quarantine: each refused row with its fault, and its file and line if it came from one."""
-        evidence = [name for name in (*VERDICT_COLUMNS, *_SOURCE_COLUMNS) if name not in table.columns]
-        ddl = ", ".join([table.ddl, *(f"{name} string" for name in evidence)])
-        folders = [f"{self._folder(table)}/{load.folder}/verdict=rejected" for load in self.loads(table) if load.rejected]
-        return self._scan(folders, ddl).select(*table.loaded_columns, *evidence)
+    def rejects(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """The table's quarantine: each refused row with its fault, and its file and line if it came from one.
+
+        ``days`` leaves out the rows whose time is known to lie on another day.
+        """
+        evidence = [name for name in (*VERDICT_COLUMNS, *SOURCE_COLUMNS) if name not in table.columns]
+        ddl = ", ".join([table.ddl, f"{DAY_INDEX} int", *(f"{name} string" for name in evidence)])
+        loads = [load for load in self.loads(table) if load.rejected]
+        rows = self._scan([f"{self._folder(table)}/{load.folder}/{REJECTED_FOLDER}" for load in loads], ddl)
+        if days is not None:
+            rows = rows.where(F.isnull(DAY_INDEX) | _on_days(days))
+        return rows.select(*table.loaded_columns, *evidence)
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Load folders that nothing reads: superseded, disowned, interrupted, or being written right now."""
+        """Load folders of which nothing is read: dropped, superseded, interrupted, or being written right now."""
         used = {load.folder for load, _ in self._ledger(table).live_parts()}
         used |= {load.folder for load in self.loads(table) if load.rejected}
-        names = self._files.names(self._folder(table))
-        return [f"{self._folder(table)}/{name}" for name in names if name.startswith("load-") and name not in used]
+        names = [name for name in self._files.names(self._folder(table)) if name.startswith(_LOAD_PREFIX)]
+        return [f"{self._folder(table)}/{name}" for name in names if name not in used]
 
     def append(
         self,
@@ -237,12 +254,11 @@ class Warehouse:
             quarantine: Set bad rows aside, where by default one bad row fails the load.
             files: Spread a table without buckets or parts over this many files.
         """
-        self._declare(table)
         number = self._ledger(table).next_number()
         first_id = max((load.next_id for load in self.loads(table)), default=0)
-        folder = self._files.fresh_folder(f"{self._folder(table)}/load-")
+        folder = self._files.fresh_folder(f"{self._folder(table)}/{_LOAD_PREFIX}")
         try:
-            audit = self._write(table, rows, folder.path, first_id, quarantine, files)
+            audit = write_load(self.database, table, rows, folder.path, first_id, quarantine, files)
         except Exception:
             folder.discard()
             raise
@@ -251,14 +267,15 @@ class Warehouse:
             load_id=load_id or uuid.uuid4().hex,
             attempt=attempt,
             folder=folder.name,
-            rows=audit["accepted"],
-            rejected=audit["rejected"],
-            next_id=first_id if audit["last_id"] is None else max(first_id, audit["last_id"] + 1),
-            parts=sorted(audit.get("parts", [WHOLE])) if audit["accepted"] else [],
+            rows=audit.accepted,
+            rejected=audit.rejected,
+            next_id=first_id if audit.last_id is None else max(first_id, audit.last_id + 1),
+            days=sorted(audit.days),
+            parts=sorted(audit.parts or [WHOLE]) if audit.accepted else [],
             replaced_parts=list(replaced_parts),
         )
-        failed = audit["rejected"] and not quarantine
-        failure = LoadFailed(table.name, audit["rejected"], audit["example"].asDict()) if failed else None
+        failed = audit.rejected and not quarantine
+        failure = LoadFailed(table.name, audit.rejected, **audit.example.asDict()) if failed else None
         return PendingLoad(table, receipt, folder, failure)
 
     def commit(self, pending: PendingLoad) -> Load:
@@ -266,67 +283,25 @@ class Warehouse:
         if pending.failure:
             pending.folder.discard()
             raise pending.failure
-        self._ledger(pending.table).record(pending.receipt)
-        self._update_catalog(pending.table)
+        ledger = self._ledger(pending.table)
+        replaced = set(pending.receipt.replaced_parts)
+        superseded = [(load, part) for load, part in ledger.live_parts() if part in replaced]
+        ledger.record(pending.receipt)
+        self.create(pending.table)
+
+        self._own_folders[pending.folder.name] = pending.folder
+        for load, part in superseded:
+            if load.folder in self._own_folders:
+                self._own_folders[load.folder].discard(_part_folder(part))
         return pending.receipt
 
-    def _write(
-        self, table: Table, rows: DataFrame, folder: str, first_id: int, quarantine: bool, files: int | None
-    ) -> dict:
-        layout = table.layout
-        given = rows.columns
-        needs_ids = table.identity and table.identity not in given
-        sources = [name for name in _SOURCE_COLUMNS if name in given and name not in table.columns]
-        if not set(VERDICT_COLUMNS) <= set(given):
-            rows = with_verdict(rows, table_checks(table))
-        columns = table.loaded_columns if needs_ids else table.columns
-        typed = [f"CAST(`{name}` AS {table.columns[name]}) AS `{name}`" for name in columns]
-        evidence = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in sources]
-        rows = rows.selectExpr(*typed, *VERDICT_COLUMNS, *evidence)
-
-        # Ids and audit come after the last shuffle, where a task that is run twice still counts once.
-        rows = placement.with_layout_columns(rows, table, self.buckets)
-        rows = placement.distribute(rows, table, self.buckets, files)
-        if needs_ids:
-            rows = with_unique_ids(rows, table.identity, first_id, [layout.time_column] if layout.time_column else [])
-        metrics = [
-            "count_if(reason IS NULL) AS accepted",
-            "count(reason) AS rejected",
-            f"min(if(reason IS NULL, NULL, struct({', '.join([*VERDICT_COLUMNS, *sources[:1]])}))) AS example",
-            f"max({table.identity or 'bigint(NULL)'}) AS last_id",
-            *([f"collect_set(if(reason IS NULL, {PART}, NULL)) AS parts"] if layout.part else []),
-        ]
-        audit = Observation()
-        rows = rows.observe(audit, *map(F.expr, metrics))
-
-        folder_columns = [PART] if layout.part else []
-        if quarantine:
-            rows = rows.withColumn("verdict", F.expr("if(reason IS NULL, 'accepted', 'rejected')"))
-            folder_columns.insert(0, "verdict")
-        else:
-            rows = rows.drop(*VERDICT_COLUMNS, *sources)
-            folder = f"{folder}/verdict=accepted"
-        if not layout.distribution_key and (order := layout.sort_key or layout.time_column):
-            rows = rows.sortWithinPartitions(*folder_columns, order)
-        self.database.write_files(table, rows.write.partitionBy(*folder_columns), folder)
-        return audit.get
-
     def _committed(self, table: Table, load_id: str | None) -> Load | None:
+        """The receipt of a repeated load. Its first run may have stopped before it told the catalog."""
         load = self.find_load(table, load_id)
         if load:
             self.create(table)
         return load
 
-    def _declare(self, table: Table) -> None:
-        if not self.database.has(table):
-            folder = self._folder(table)
-            self.database.create(table, folder if self._files.exists(folder) else None)
-
-    def _update_catalog(self, table: Table) -> None:
-        live = self._ledger(table).live_parts()
-        folders = {(load.number, part): self._data_folder(table, load, part) for load, part in live}
-        self.database.set_partitions(table, folders)
-
     def _scan(self, folders: list[str], ddl: str) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], ddl).limit(0)
@@ -350,5 +325,12 @@ class Warehouse:
         return f"{self.location}/{table.name}"
 
     def _data_folder(self, table: Table, load: Load, part: str) -> str:
-        accepted = f"{self._folder(table)}/{load.folder}/verdict=accepted"
-        return accepted if part == WHOLE else f"{accepted}/{PART}={part}"
+        return f"{self._folder(table)}/{load.folder}/{_part_folder(part)}"
+
+
+def _part_folder(part: str) -> str:
+    return ACCEPTED_FOLDER if part == WHOLE else f"{ACCEPTED_FOLDER}/{PART}={part}"
+
+
+def _on_days(days: Collection[int]) -> Column:
+    return F.expr(f"{DAY_INDEX} IN ({', '.join(map(str, sorted(days)))})" if days else "false")

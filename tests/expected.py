@@ -64,7 +64,8 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     found, wanted = bag(actual), bag(expected)
     surplus, missing = found - wanted, wanted - found
     assert not surplus and not missing, (
-        f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; {missing.total()} missing, such as {list(missing)[:3]}"
+        f"{surplus.total()} surplus rows, such as {list(surplus)[:3]}; "
+        f"{missing.total()} missing, such as {list(missing)[:3]}"
     )
 
 

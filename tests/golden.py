@@ -36,7 +36,7 @@ SONGS = [
 ]
 
 EVENTS = [
-    _play(1541203200100, _KIM, "free", 10, "Ann", "Alpha", 200.12345, location="X", userAgent="UA", registration=1.5e12),
+    _play(1541203200100, _KIM, "free", 10, "Ann", "Alpha", 200.12345, location="X", userAgent="UA", registration=1e12),
     _play(1541203200900, _KIM, "free", 10, "Ann", "Alpha", 200.12345, location="X", userAgent="UA", itemInSession=1),
     _play(1541332800000, _KIM, "paid", 11, "Cy", "Alpha", 99.0),
     _play(1541203199999, _SAM, "free", 20, "Ann feat. Bo", "Beta", 180.5),
@@ -68,4 +68,5 @@ def delivery(folder: Path, events: Sequence[str] = (), songs: Sequence[str] = ()
     """Write the files, with any extra lines."""
     song_files = {f"A/{number}/song.json": [line] for number, line in enumerate([*map(json.dumps, SONGS), *songs])}
     log_files = {"2018/11/events.json": [*map(json.dumps, EVENTS), *events]}
-    return Delivery(write_files(folder / "logs", log_files), write_files(folder / "songs", song_files), DEFAULT_LOG_PATHS)
+    logs, catalog = write_files(folder / "logs", log_files), write_files(folder / "songs", song_files)
+    return Delivery(logs, catalog, DEFAULT_LOG_PATHS)

@@ -119,7 +119,12 @@ def odd_tables(seed: int, rows: int = 700) -> dict[str, list[dict]]:
     events = [{"event_id": event_id, **event} for event_id, event in zip(ids, events, strict=True)]
 
     complete_events = [log_line(row) for row in events[:150] if None not in (row["userid"], row["ts"])]
-    complete_records = [song_line(row) for row in records if None not in (row["title"], row["artist_id"], row["duration"])]
+    required = ("title", "artist_id", "duration")
+    complete_records = [song_line(row) for row in records if None not in map(row.get, required)]
+    # Staged rows may exceed the text limits, which only some jobs enforce.
+    too_long = [record(song_id="S98", title="t" * 501), record(artist_id="A98", artist_location="l" * 501)]
+    records = [*too_long, *records, record(song_id="S99", title="t" * 501), record(artist_name="n" * 501), record()]
+    events = [{"event_id": 7, **play(level="premium")}, *events, {"event_id": 8, **play(gender="FX", level="trial")}]
     damage = ["", "  ", "upload failed", "[1, 2]", '{"ts": 1}{"ts": 2}', '{"page": "Ho', "null"]
     return {
         "activity_log": events[100:],
@@ -127,11 +132,11 @@ def odd_tables(seed: int, rows: int = 700) -> dict[str, list[dict]]:
         "song_catalog": records[15:],
         "catalog_delta": records[:25],
         "log_lines": archive({"log_data/a b/1+1%.json": complete_events[:60] + [" "], "2.json": complete_events[50:]}),
-        "song_lines": archive({"song_data/_x/.é:1.gz": complete_records[:9], "song_data/k=v/[2]": complete_records[9:]}),
+        "song_lines": archive({"song_data/_x/.é:1.gz": complete_records[:9], "k=v/[2]": complete_records[9:]}),
         "salvaged_lines": archive(
             {
                 "2.json": [log_line(row) for row in events[150:200]],
-                "log_data/blank.json": ["", " "],
+                "log_data/_blank 100%.json": ["", " "],
                 "log_data/cut.json": [*damage, log_line(play(level="premium", status=1.5)), log_line(play(ts="noon"))],
                 "song_data/A/sound.json": [song_line(row) for row in records[:30]],
                 "song_data/A/cut.json": [*damage, song_line(record(title="x" * 501)), song_line(record(year=2**31))],

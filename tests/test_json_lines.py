@@ -144,7 +144,7 @@ def test_timestamps_are_epoch_milliseconds_in_utc(spark):
 
 
 def test_folders_are_read_at_any_depth_and_by_pattern(spark, tmp_path):
-    write_files(tmp_path, {"songs/top.json": ["1"], "songs/a/b=c/d e+.json": ["2"], "songs-2/x": ["3"], "other/y": ["4"]})
+    write_files(tmp_path, {"songs/top.json": ["1"], "songs/a/b=c/d e+.json": ["2"], "songs-2/x": ["3"], "y": ["4"]})
     found = {row.line_text: row.file_path for row in read_lines(spark, f"{tmp_path}/songs").collect()}
     assert found == {"1": f"file:{tmp_path}/songs/top.json", "2": f"file:{tmp_path}/songs/a/b=c/d e+.json"}
     assert {row.line_text for row in read_lines(spark, f"{tmp_path}/songs*").collect()} == {"1", "2", "3"}
