@@ -78,7 +78,8 @@ def tolerant_matches(events: DataFrame, catalog: DataFrame, tolerance_seconds: i
     """
     plays = star.plays(events).select("event_id", *star.MATCH_KEY)
     wanted = star.having(plays, *star.MATCH_KEY).select(*star.MATCH_KEY).distinct()
-    offered = star.having(star.recordings(catalog), "song_id").select(*star.MATCH_KEY, "song_id")
+    listed = star.having(star.catalog_keys(catalog), "song_id", *star.MATCH_KEY)
+    offered = listed.groupBy(*star.MATCH_KEY).agg(F.min("song_id").alias("song_id"))
     both = wanted.unionByName(offered, allowMissingColumns=True)
     folded = both.withColumns({"artist_key": text.fold_unicode("artist"), "song_key": text.fold_unicode("song")})
 

@@ -54,23 +54,22 @@ def star_counts(
     """The star join counted by the user's gender, the artist's location and the weekday.
 
     ``joined_rows`` is what a plain join would count, where repeated dimension keys multiply a fact, and ``facts``
-    counts each fact once. Each dimension is reduced to weights first, so those multiples are never produced,
-    and it is copied to every node if it fits within ``limit_bytes``.
+    counts each fact once. Those multiples are never produced: dimensions are reduced to weights, and facts are
+    summed before they meet the artists, who may have any number of locations. Each dimension is copied to every
+    node if it fits within ``limit_bytes``.
     """
-    weights = {
-        "user_id": users.groupBy("user_id", "gender").agg(F.expr("count(*) AS user_rows")),
-        "artist_id": artists.groupBy("artist_id", F.expr("location AS artist_location")).agg(
-            F.expr("count(*) AS artist_rows")
-        ),
-        "start_time": time.groupBy("start_time", "weekday").agg(F.expr("count(*) AS time_rows")),
-    }
-    sides = concurrently(facts.sparkSession, lambda side: replicate_if_small(side, limit_bytes), weights.values())
-    joined = facts.select(*weights)
-    for key, side in zip(weights, sides, strict=True):
-        joined = lookup(joined, side, key)
-    return joined.groupBy("gender", "artist_location", "weekday").agg(
-        F.expr("sum(user_rows * artist_rows * time_rows) AS joined_rows"), F.expr("count(*) AS facts")
+    weights = [
+        users.groupBy("user_id", "gender").agg(F.expr("count(*) AS user_rows")),
+        artists.groupBy("artist_id", F.expr("location AS artist_location")).agg(F.expr("count(*) AS artist_rows")),
+        time.groupBy("start_time", "weekday").agg(F.expr("count(*) AS time_rows")),
+    ]
+    users, artists, time = concurrently(facts.sparkSession, lambda rows: replicate_if_small(rows, limit_bytes), weights)
+    described = lookup(lookup(facts, users, "user_id"), time, "start_time")
+    per_artist = described.groupBy("gender", "weekday", "artist_id").agg(
+        F.expr("sum(user_rows * time_rows) AS rows"), F.expr("count(*) AS facts")
     )
+    groups = lookup(per_artist, artists, "artist_id").groupBy("gender", "artist_location", "weekday")
+    return groups.agg(F.expr("sum(rows * artist_rows) AS joined_rows"), F.expr("sum(facts) AS facts"))
 
 
 def wide_plays(facts: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:

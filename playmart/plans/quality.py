@@ -137,7 +137,7 @@ def reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
 def unmatched_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """What was played but matches no catalog record, and how far the match got."""
     played = star.plays(events).groupBy(*star.MATCH_KEY).agg(play_count(), listener_count("userid"))
-    listed = catalog.selectExpr("artist_name AS artist", "title AS song", "duration AS length")
+    listed = star.catalog_keys(catalog).select(*star.MATCH_KEY)
     unmatched = played.join(listed.distinct(), star.MATCH_KEY, "left_anti")
     for flag, key in {"known_artist": ["artist"], "known_title": ["artist", "song"]}.items():
         unmatched = lookup(unmatched, listed.select(*key).distinct().withColumn(flag, F.lit(True)), key, "left")

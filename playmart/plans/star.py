@@ -28,10 +28,14 @@ def plays(events: DataFrame, *required: str) -> DataFrame:
     return having(events.where(IS_PLAY), *required)
 
 
+def catalog_keys(catalog: DataFrame) -> DataFrame:
+    """Each catalog row's ids, and its match key under the log's column names."""
+    return catalog.selectExpr("artist_name AS artist", "title AS song", "duration AS length", "song_id", "artist_id")
+
+
 def recordings(catalog: DataFrame) -> DataFrame:
     """The ids under which the catalog lists each recording. Repeated records are dropped before they can fan out."""
-    keyed = catalog.selectExpr("artist_name AS artist", "title AS song", "duration AS length", "song_id", "artist_id")
-    return having(keyed, *MATCH_KEY).distinct()
+    return having(catalog_keys(catalog), *MATCH_KEY).distinct()
 
 
 def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:

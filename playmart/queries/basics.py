@@ -145,7 +145,8 @@ def distribute_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts counted by artist name, with the artists copied to every node if they are small enough."""
     artists = replicate_if_small(star.artists(Dataset(spark, data_dir).catalog).select("artist_id", "name"))
-    return lookup(staged_facts(spark, data_dir), artists, "artist_id").groupBy("name").count()
+    per_artist = staged_facts(spark, data_dir).groupBy("artist_id").count()
+    return lookup(per_artist, artists, "artist_id").groupBy("name").agg(F.sum("count").alias("count"))
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:

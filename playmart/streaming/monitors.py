@@ -72,8 +72,8 @@ def update_hourly_activity(warehouse: Warehouse, events: DataFrame, load_id: str
     earlier = warehouse.read(REQUESTS, days=load.days, before=load)
 
     hour = ["hour_start", "level"]
-    listeners = star.plays(added, "userid").select(*hour, "userid").distinct()
-    newcomers = missing_from(listeners, star.plays(earlier, "userid"), listeners.columns, max_rows=load.rows)
+    listeners, known = (star.plays(rows, "userid").select(*hour, "userid").distinct() for rows in (added, earlier))
+    newcomers = missing_from(listeners, known, listeners.columns, max_rows=load.rows)
     counts = ["1 AS events", f"int({star.IS_PLAY}) AS plays", "int(status >= 400) AS failures"]
     parts = warehouse.parts_of(HOURLY_ACTIVITY, added)
     contributions = (

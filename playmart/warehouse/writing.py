@@ -106,7 +106,9 @@ def _distributed(rows: DataFrame, table: Table, buckets: int, files: int | None)
     if layout.part:
         return rows.hint("rebalance", PART)
     if layout.sort_key in rows.columns:
-        return rows.repartitionByRange(files, layout.sort_key) if files else rows.repartitionByRange(layout.sort_key)
+        # The hash lets a border fall between the rows of one key.
+        order = [layout.sort_key, F.xxhash64(*table.loaded_columns)]
+        return rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     return rows.repartition(files) if files else rows
 
 
