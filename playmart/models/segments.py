@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from playmart.functions.times import DAY_MS, HOUR_MS
 from playmart.plans import star
 from playmart.plans.measures import play_count
-from playmart.session import materialize, materialize_and_measure
+from playmart.session import concurrently, materialize, materialize_and_measure
 
 HOURS_PER_BAND = 4
 BANDS = [f"hours_{first}_{first + HOURS_PER_BAND - 1}" for first in range(0, 24, HOURS_PER_BAND)]
 
-_MAX_STARTS = 20
+_STARTS_AT_ONCE = 3
+_MAX_STARTS = 21
 
 
 def daytime_profiles(events: DataFrame) -> DataFrame:
@@ -43,9 +44,14 @@ def mean_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    """An unlucky start can leave a segment empty, in which case another is tried."""
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            return model
+    """The best of several starts, since one alone can end in a poor optimum or leave a segment empty."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed).fit(points)
+
+    for first_seed in range(0, _MAX_STARTS, _STARTS_AT_ONCE):
+        models = concurrently(points.sparkSession, fit, range(first_seed, first_seed + _STARTS_AT_ONCE))
+        complete = [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == segments]
+        if complete:
+            return min(complete, key=lambda model: model.summary.trainingCost)
     raise RuntimeError(f"k-means left a segment empty in each of {_MAX_STARTS} starts")

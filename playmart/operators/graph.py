@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.identity import with_unique_ids
 from playmart.operators.joins import lookup
 from playmart.session import materialize, materialize_and_measure
 
@@ -55,36 +56,51 @@ def page_rank(
     iteration into one job, with the jumping mass held at its value from the start of the pass. Iteration ends when
     a step changes all scores together by less than ``tolerance``.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    walks = lookup(edges, totals, "source").selectExpr("source", "target", f"{damping}D * weight / total AS chance")
-    # A weightless loop keeps each node in every step, and carries its last score and its chance of jumping.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS chance").join(totals, "source", "left")
-    loops = loops.selectExpr("source", "target", "chance", f"if(total IS NULL, 1D, 1 - {damping}D) AS jump")
+    # The steps shuffle numbers in place of names of any length.
+    numbered = materialize(with_unique_ids(nodes, "id"))
     links, graph = materialize_and_measure(
-        walks.unionByName(loops, allowMissingColumns=True), size=F.count("jump"), jumping=F.sum("jump")
+        _walk_links(numbered, edges, damping), size=F.count("jump"), jumping=F.sum("jump")
     )
     if not graph["size"]:
         return nodes.selectExpr("node", "0D AS score")
 
-    scores = links.where("jump IS NOT NULL").selectExpr("source AS node", "1D AS score")
-    jumping = graph["jumping"]
+    scores, jumping = numbered.selectExpr("id", "1D AS score"), graph["jumping"]
     for _ in range(max_passes):
         for _ in range(_STEPS_PER_PASS):
-            flows = lookup(links, scores.selectExpr("node AS source", "score AS held"), "source")
-            scores = flows.groupBy(F.expr("target AS node")).agg(
-                F.expr(f"sum(chance * held) + {jumping / graph['size']!r}D AS score"),
-                F.expr("max(nvl2(jump, held, NULL)) AS before"),
-                F.expr("max(jump) AS jump"),
-            )
+            scores = _walk_step(links, scores, jumping / graph["size"])
         scores, state = materialize_and_measure(
             scores, total=F.sum("score"), jumping=F.expr("sum(score * jump)"), change=F.expr("sum(abs(score - before))")
         )
         if state["change"] <= tolerance * state["total"]:
-            return scores.select("node", (F.col("score") / state["total"]).alias("score"))
+            return numbered.join(scores, "id").select("node", (F.col("score") / state["total"]).alias("score"))
         jumping = state["jumping"]
     raise RuntimeError(f"PageRank did not converge in {max_passes} passes")
 
 
+def _walk_links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of following each edge, by node ids.
+
+    A weightless loop keeps each node in every step, and carries its chance to ``jump`` instead.
+    """
+    for end in ("source", "target"):
+        edges = lookup(edges, numbered.toDF(f"{end}_id", end), end).drop(end).withColumnRenamed(f"{end}_id", end)
+    edges = materialize(edges)
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    walks = lookup(edges, totals, "source").selectExpr("source", "target", f"{damping}D * weight / total AS chance")
+    loops = numbered.selectExpr("id AS source", "id AS target").join(totals, "source", "left")
+    loops = loops.selectExpr("source", "target", "0D AS chance", f"if(total IS NULL, 1D, 1 - {damping}D) AS jump")
+    return walks.unionByName(loops, allowMissingColumns=True)
+
+
+def _walk_step(links: DataFrame, scores: DataFrame, arriving_by_jump: float) -> DataFrame:
+    flows = lookup(links, scores.selectExpr("id AS source", "score AS held"), "source")
+    return flows.groupBy(F.expr("target AS id")).agg(
+        (F.expr("sum(chance * held)") + arriving_by_jump).alias("score"),
+        F.expr("max(nvl2(jump, held, NULL)) AS before"),
+        F.expr("max(jump) AS jump"),
+    )
+
+
 def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: int = 15) -> DataFrame:
     """Communities of the ``node`` side of a bipartite graph of distinct (``node``, ``peer``, ``weight``).
 
@@ -104,7 +120,7 @@ def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: i
     nodes = degrees.selectExpr("*", "xxhash64(node) AS community", "degree AS inside")
     modularity = 0.0
     for _ in range(max_passes if graph["weight"] else 0):
-        peers = materialize(_join_best_community(ties, nodes, "node", "peer", graph["weight"]))
+        peers = _join_best_community(ties, nodes, "node", "peer", graph["weight"])
         nodes, state = materialize_and_measure(
             _join_best_community(ties, peers, "peer", "node", graph["weight"]), surplus=F.sum("surplus")
         )

@@ -30,7 +30,8 @@ def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that land in the folder."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
+    # By default Spark ignores a new file whose modification time is a week older than the newest it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _with_file_path(reader.text(folder))

@@ -86,6 +86,7 @@ class Warehouse:
         self._files = FileSystem(spark, location)
         self._ledgers: dict[str, Ledger] = {}
         self._own_folders: dict[str, FreshFolder] = {}
+        self._last_superseded: dict[str, list[tuple[Load, str]]] = {}
         self.location = self._files.qualify(location)
         self.buckets = self._settle_buckets(buckets)
         name = database or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
@@ -288,12 +289,16 @@ class Warehouse:
         superseded = [(load, part) for load, part in ledger.live_parts() if part in replaced]
         ledger.record(pending.receipt)
         self.create(pending.table)
-
         self._own_folders[pending.folder.name] = pending.folder
-        for load, part in superseded:
+        self._retire(pending.table, superseded)
+        return pending.receipt
+
+    def _retire(self, table: Table, superseded: list[tuple[Load, str]]) -> None:
+        """Free this run's superseded files one commit late, so that a query that is reading them can finish."""
+        for load, part in self._last_superseded.get(table.name, []):
             if load.folder in self._own_folders:
                 self._own_folders[load.folder].discard(_part_folder(part))
-        return pending.receipt
+        self._last_superseded[table.name] = superseded
 
     def _committed(self, table: Table, load_id: str | None) -> Load | None:
         """The receipt of a repeated load. Its first run may have stopped before it told the catalog."""

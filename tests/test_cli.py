@@ -33,12 +33,13 @@ def test_refresh_then_report_and_query_in_sql(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/top").collect() == golden.WEEKEND_CHART
     by_weekday = "SELECT weekday, count(*) FROM songplays JOIN time USING (start_time) GROUP BY ALL"
     assert "|Sunday  |3 " in run("sql", by_weekday)[1]
-    assert "songplays" in run("status")[1]
+    assert "|songplays" in run("status")[1]
 
-    run("reset")
-    assert "songplays" not in run("status")[1]
+    assert f"not in use: file:{tmp_path}/warehouse/users/load-" in run("reset")[1]
+    assert "|songplays" not in run("status")[1]
 
 
+@pytest.mark.slow
 def test_a_refused_load_sets_the_exit_status_and_can_be_resumed_with_quarantine(run, tmp_path):
     delivery = golden.delivery(tmp_path, events=['{"level": "premium"}'])
     arguments = ["--logs", delivery.log_folders, "--songs", delivery.song_folders, "--run-id", "night"]
@@ -51,6 +52,7 @@ def test_a_refused_load_sets_the_exit_status_and_can_be_resumed_with_quarantine(
     assert run("update", *arguments[:-1], "next-night")[1].count("loaded   0 rows") == 6
 
 
+@pytest.mark.slow
 def test_raw_folders_can_be_inspected_streamed_and_loaded_by_file(run, tmp_path):
     logs = golden.delivery(tmp_path).log_folders
     assert "2018/11/events.json" in run("inspect", "files", logs)[1]
@@ -64,6 +66,7 @@ def test_named_queries_are_listed_and_run(run, small_dir):
     assert "|title" in run("query", "top_weekend_songs", "--data", small_dir)[1]
 
 
+@pytest.mark.slow
 def test_reports_on_stored_tables_have_the_columns_of_their_named_queries(spark, empty_dir):
     warehouse = Warehouse.scratch(spark)
     etl.create_tables(warehouse)
