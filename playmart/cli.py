@@ -55,6 +55,12 @@ def update(spark: SparkSession, args: Arguments) -> int:
     return _print_steps(update_warehouse(_warehouse(spark, args), _delivery(spark, args), args.run_id))
 
 
+def check(spark: SparkSession, args: Arguments) -> int:
+    """List the lines of a delivery that would fail a load."""
+    lines = inspection.read_relative_lines(spark, args.folder)
+    return _deliver(file_loads.bad_lines(lines, _log_paths(spark, args)), args)
+
+
 def load_intact(spark: SparkSession, args: Arguments) -> int:
     """Stage the sound files of a damaged delivery and hold back the rest."""
     warehouse = _warehouse(spark, args)
@@ -136,7 +142,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("refresh", refresh, warehouse, delivery, mapping, output)
     command = add("update", update, warehouse, delivery, mapping)
     command.add_argument("--run-id", required=True, help="name of the delivery; use it again to resume")
-    add("load-intact", load_intact, warehouse, mapping, output).add_argument("folder")
+    mixed = f"song files under {file_loads.SONG_FOLDER}, log files anywhere else"
+    add("check", check, mapping, output).add_argument("folder", help=mixed)
+    add("load-intact", load_intact, warehouse, mapping, output).add_argument("folder", help=mixed)
     command = add("stream", stream, warehouse, mapping)
     command.add_argument("folder")
     command.add_argument("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")

@@ -12,8 +12,8 @@ from playmart.operators.joins import lookup
 from playmart.operators.ranking import last_per_group
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, Table
 from playmart.session import concurrently
-from playmart.sources.inspection import list_files, relative_to
-from playmart.sources.json_lines import parse_records, read_lines
+from playmart.sources.inspection import list_files, read_relative_lines
+from playmart.sources.json_lines import parse_records
 from playmart.warehouse import Load, Warehouse
 
 # In a mixed delivery, files under this folder are catalog records and all others are log records.
@@ -46,7 +46,7 @@ def load_intact_files(warehouse: Warehouse, folder: str, log_paths: Mapping[str,
     they were repaired.
     """
     spark = warehouse.spark
-    lines = read_lines(spark, folder).withColumn("file_path", relative_to(spark, folder, "file_path"))
+    lines = read_relative_lines(spark, folder)
     settled = _sound_files(warehouse)
     verdicts = _verdicts(lookup(lines, settled, "file_path", "left_anti"), log_paths)
     counts = verdicts.groupBy("file_path").agg(F.count("*").alias("records"), F.count("reason").alias("bad_lines"))

@@ -30,8 +30,7 @@ from playmart.warehouse.writing import file_count
 def scan_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of every file under the song folder, at any depth, with the file's relative path."""
     folder = restore_files(Dataset(spark, data_dir).table("song_lines"))
-    lines = read_lines(spark, folder).withColumn("file_path", inspection.relative_to(spark, folder, "file_path"))
-    return lines.withColumn("file_path", archived_path("file_path"))
+    return inspection.read_relative_lines(spark, folder).withColumn("file_path", archived_path("file_path"))
 
 
 def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:

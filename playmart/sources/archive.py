@@ -34,9 +34,9 @@ _ESCAPES = {
 
 
 def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = LINES_PER_PIECE) -> str:
-    """Write the archived lines, unchanged, as files at their paths under a folder, and return it.
+    """Write the archived lines, unchanged, as files at their paths under a new folder, and return it.
 
-    By default the folder is a new one in the shared folder. The executors reach it through ``pyarrow.fs``.
+    By default it lies in the shared folder. The executors reach it through ``pyarrow.fs``.
     One task streams each file. So that a huge file does not hold up the rest, its lines after the first
     ``lines_per_piece`` go to numbered pieces beside it. Pass None where the file itself is the unit of work.
     """
@@ -44,6 +44,8 @@ def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece:
     folder = folder or scratch_folder(spark, "delivery")
     file_system = FileSystem(spark, folder)
     folder = file_system.qualify(folder)
+    if file_system.exists(folder):
+        raise FileExistsError(folder)
     file_system.make_folder(folder)
     # Hadoop's scheme for S3 is not Arrow's.
     uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
@@ -56,7 +58,8 @@ def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece:
     # Defined here so that it is sent to the executors by value; they need no copy of this package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(uri)
-        rows = chain.from_iterable(zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True) for batch in batches)
+        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
+        rows = chain.from_iterable(zip(paths, texts, strict=True) for paths, texts in columns)
         for name, file_rows in groupby(rows, key=itemgetter(0)):
             target = f"{root}/{name}"
             parent = posixpath.dirname(target)

@@ -104,6 +104,7 @@ class Warehouse:
         """Create the table unless it exists, and show the catalog exactly the loads that are committed."""
         live = self._ledger(table).live_parts()
         partitions = {(load.number, part): self._data_folder(table, load, part) for load, part in live}
+        self._files.make_folder(self._folder(table))
         self.database.declare(table, self._folder(table), partitions)
 
     def drop(self, table: Table) -> None:

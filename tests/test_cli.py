@@ -15,7 +15,7 @@ def run(spark, tmp_path, capsys):
     """Run a command, on the test's warehouse if it needs one, and return its exit status and output."""
 
     def command(name, *arguments):
-        warehouse = [] if name in ("inspect", "query", "queries") else ["--warehouse", f"{tmp_path}/warehouse"]
+        warehouse = [] if name in ("inspect", "check", "query", "queries") else ["--warehouse", f"{tmp_path}/warehouse"]
         return cli.main([name, *map(str, arguments), *warehouse]), capsys.readouterr().out
 
     return command
@@ -61,6 +61,12 @@ def test_raw_folders_can_be_inspected_streamed_and_loaded_by_file(run, tmp_path)
     assert "|20 " in run("sql", "SELECT count(DISTINCT event_id) FROM staging_events")[1]
 
 
+def test_bad_lines_are_listed_without_a_warehouse(run, tmp_path):
+    folder = write_files(tmp_path, {"song_data/1.json": ['{"year": 1.5}'], "log/1.json": ['{"year": 1.5}']})
+    output = run("check", folder)[1]
+    assert '|song_data/1.json|{"year": 1.5}|bad_number|year ' in output and "log/1.json" not in output
+
+
 def test_named_queries_are_listed_and_run(run, small_dir):
     assert [line.partition(":")[0] for line in run("queries")[1].splitlines()] == list(named_queries())
     assert "|title" in run("query", "top_weekend_songs", "--data", small_dir)[1]
