@@ -38,17 +38,23 @@ def recordings(catalog: DataFrame) -> DataFrame:
     return having(catalog_keys(catalog), *MATCH_KEY).distinct()
 
 
-def matched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def matched_plays(events: DataFrame, known_recordings: DataFrame) -> DataFrame:
     """Each play with every ``song_id`` and ``artist_id`` of exactly its artist, title and length.
 
-    The key is three plain equalities: as one struct comparison it would let nulls match each other.
+    The key is three plain equalities: as one struct comparison it would let nulls match each other. The join
+    shares its partitioning with nothing before or after it, so adaptive execution can split a hit song.
     """
-    return plays(events).join(recordings(catalog), MATCH_KEY)
+    return plays(events).join(known_recordings, MATCH_KEY)
 
 
 def facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact rows before they get ids. Plays that differ only within one second count once."""
-    timed = matched_plays(events, catalog).withColumn("start_time", times.second_of("ts"))
+    return facts_of_recordings(events, recordings(catalog))
+
+
+def facts_of_recordings(events: DataFrame, known_recordings: DataFrame) -> DataFrame:
+    """Like :func:`facts`, for callers that match many batches against the same :func:`recordings`."""
+    timed = matched_plays(events, known_recordings).withColumn("start_time", times.second_of("ts"))
     named = timed.withColumnsRenamed({"userid": "user_id", "sessionid": "session_id", "useragent": "user_agent"})
     return named.select(*SONGPLAYS.loaded_columns).distinct()
 

@@ -183,7 +183,7 @@ def filter_and(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play with every song and artist id that the catalog has for its artist, title and length."""
     data = Dataset(spark, data_dir)
-    return star.matched_plays(data.log, data.catalog).select("event_id", "song_id", "artist_id")
+    return star.matched_plays(data.log, star.recordings(data.catalog)).select("event_id", "song_id", "artist_id")
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps the classes generated for one ETL run or stream batch until the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

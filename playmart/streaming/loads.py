@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.jobs import merges, upserts
-from playmart.schema import STAGING_EVENTS
+from playmart.plans import star
+from playmart.schema import SONGPLAYS, STAGING_EVENTS
+from playmart.session import materialize
 from playmart.sources.json_lines import parse_records
 from playmart.streaming.runner import Schedule, start
 from playmart.warehouse import Load, Warehouse
@@ -29,8 +31,13 @@ def stage_events(
 def maintain_songplays(
     warehouse: Warehouse, events: DataFrame, catalog: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Match a stream of log rows to the catalog and add the facts that are new."""
-    return start(events, schedule, lambda batch, load_id: merges.merge_plays(warehouse, batch, catalog, load_id))
+    """Match a stream of log rows to the catalog, as it is when the stream starts, and add the facts that are new."""
+    recordings = materialize(star.recordings(catalog))
+
+    def apply_batch(batch: DataFrame, load_id: str) -> Load:
+        return merges.insert_missing(warehouse, SONGPLAYS, star.facts_of_recordings(batch, recordings), load_id).load
+
+    return start(events, schedule, apply_batch)
 
 
 def maintain_time(warehouse: Warehouse, events: DataFrame, schedule: Schedule) -> StreamingQuery:

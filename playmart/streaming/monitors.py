@@ -12,6 +12,7 @@ from playmart.operators.intervals import merge_intervals
 from playmart.operators.joins import missing_from
 from playmart.plans import charts, star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, Layout, Table
+from playmart.session import concurrently, materialize
 from playmart.streaming.runner import Schedule, start
 from playmart.warehouse import Warehouse
 
@@ -53,12 +54,11 @@ LISTENING_SPELLS = Table(
 )
 
 
-def update_weekend_chart(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, load_id: str) -> None:
+def update_weekend_chart(warehouse: Warehouse, facts: DataFrame, songs: DataFrame, load_id: str) -> None:
     """Add the batch's unseen weekend facts to the running count of each title, and publish the top ten."""
-    plays = star.plays(events).withColumn("second", times.second_of("ts"))
-    plays = plays.where(times.weekday_name("`second`").isin(*times.WEEKEND))
-    added = insert_missing(warehouse, WEEKEND_PLAYS, star.facts(plays, catalog), load_id).load
-    increments = charts.title_counts(warehouse.read(WEEKEND_PLAYS, load=added), star.songs(catalog))
+    weekend = facts.where(times.weekday_name("start_time").isin(*times.WEEKEND))
+    added = insert_missing(warehouse, WEEKEND_PLAYS, weekend, load_id).load
+    increments = charts.title_counts(warehouse.read(WEEKEND_PLAYS, load=added), songs)
     counts = warehouse.read(WEEKEND_COUNTS).unionByName(increments).groupBy("title").agg(F.sum("count").alias("count"))
     warehouse.replace(WEEKEND_COUNTS, counts, load_id=load_id)
     warehouse.replace(WEEKEND_CHART, charts.best_titles(warehouse.read(WEEKEND_COUNTS)), load_id=load_id)
@@ -116,8 +116,13 @@ def update_listening_spells(warehouse: Warehouse, events: DataFrame, load_id: st
 def monitor_weekend_chart(
     warehouse: Warehouse, events: DataFrame, catalog: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep the ten titles played most at weekends in ``weekend_chart``."""
-    return start(events, schedule, lambda batch, load_id: update_weekend_chart(warehouse, batch, catalog, load_id))
+    """Keep the ten titles played most at weekends in ``weekend_chart``. The catalog is prepared once, at the start."""
+    recordings, songs = concurrently(warehouse.spark, materialize, [star.recordings(catalog), star.songs(catalog)])
+
+    def apply_batch(batch: DataFrame, load_id: str) -> None:
+        update_weekend_chart(warehouse, star.facts_of_recordings(batch, recordings), songs, load_id)
+
+    return start(events, schedule, apply_batch)
 
 
 def monitor_hourly_activity(warehouse: Warehouse, events: DataFrame, schedule: Schedule) -> StreamingQuery:
