@@ -1,4 +1,7 @@
-"""Iterative graph algorithms as joins and aggregates. State is written to the shared folder between passes."""
+"""Iterative graph algorithms as joins and aggregates.
+
+State is written to the shared folder between passes, and each pass frees the state of the one before.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.identity import with_unique_ids
 from playmart.operators.joins import lookup
-from playmart.session import materialize, materialize_and_measure
+from playmart.session import materialize, materialize_and_measure, release
 
 _STEPS_PER_PASS = 8
 
@@ -21,7 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     directed = edges.selectExpr("greatest(source, target) AS child", "least(source, target) AS parent")
     links = materialize(directed.where("child <> parent").distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        earlier, handed_on = links, materialize(_large_star(links))
+        links = materialize(_small_star(handed_on))
+        release(earlier, handed_on)
     roots = links.selectExpr("parent AS child", "parent").distinct()
     return links.unionByName(roots).toDF("node", "component")
 
@@ -58,20 +63,28 @@ def page_rank(
     """
     # The steps shuffle numbers in place of names of any length.
     numbered = materialize(with_unique_ids(nodes, "id"))
+    for end in ("source", "target"):
+        edges = lookup(edges, numbered.toDF(f"{end}_id", end), end).drop(end).withColumnRenamed(f"{end}_id", end)
+    edges = materialize(edges)
     links, graph = materialize_and_measure(
         _walk_links(numbered, edges, damping), size=F.count("jump"), jumping=F.sum("jump")
     )
+    release(edges)
     if not graph["size"]:
+        release(numbered, links)
         return nodes.selectExpr("node", "0D AS score")
 
     scores, jumping = numbered.selectExpr("id", "1D AS score"), graph["jumping"]
     for _ in range(max_passes):
+        earlier = scores
         for _ in range(_STEPS_PER_PASS):
             scores = _walk_step(links, scores, jumping / graph["size"])
         scores, state = materialize_and_measure(
             scores, total=F.sum("score"), jumping=F.expr("sum(score * jump)"), change=F.expr("sum(abs(score - before))")
         )
+        release(earlier)
         if state["change"] <= tolerance * state["total"]:
+            release(links)
             return numbered.join(scores, "id").select("node", (F.col("score") / state["total"]).alias("score"))
         jumping = state["jumping"]
     raise RuntimeError(f"PageRank did not converge in {max_passes} passes")
@@ -82,9 +95,6 @@ def _walk_links(numbered: DataFrame, edges: DataFrame, damping: float) -> DataFr
 
     A weightless loop keeps each node in every step, and carries its chance to ``jump`` instead.
     """
-    for end in ("source", "target"):
-        edges = lookup(edges, numbered.toDF(f"{end}_id", end), end).drop(end).withColumnRenamed(f"{end}_id", end)
-    edges = materialize(edges)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     walks = lookup(edges, totals, "source").selectExpr("source", "target", f"{damping}D * weight / total AS chance")
     loops = numbered.selectExpr("id AS source", "id AS target").join(totals, "source", "left")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library works in any session; these defaults are a convenience."""
@@ -36,6 +39,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a single-machine session may do without one."""
     context = spark.sparkContext
@@ -59,22 +75,39 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives the loss of executors, and gives the optimizer the true size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = _fresh_scratch(rows.sparkSession, "step")
+    try:
+        rows.write.parquet(folder.path)
+    except BaseException:
+        folder.discard()
+        raise
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and evaluate aggregates over them in the same pass."""
-    return _written_and_measured(rows, scratch_folder(rows.sparkSession, "step"), metrics)
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return stored, observation.get
+
+
+def release(*stored: DataFrame) -> None:
+    """Delete the files behind results of :func:`materialize` that will not be read again. Others are ignored."""
+    for rows in stored:
+        if folder := _SCRATCH_FOLDERS.pop(rows, None):
+            folder.discard()
 
 
 @contextmanager
 def temporarily_materialized(rows: DataFrame, metrics: Mapping[str, Column]) -> Iterator[tuple[DataFrame, dict]]:
     """Like :func:`materialize_and_measure`, but the files are removed on leaving the block."""
-    folder = _fresh_scratch(rows.sparkSession, "step")
+    stored, measured = materialize_and_measure(rows, **metrics)
     try:
-        yield _written_and_measured(rows, folder.path, metrics)
+        yield stored, measured
     finally:
-        folder.discard()
+        release(stored)
 
 
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
@@ -92,14 +125,3 @@ def _fresh_scratch(spark: SparkSession, label: str) -> FreshFolder:
     root = shared_folder(spark)
     files = FileSystem(spark, root)
     return files.fresh_folder(f"{files.qualify(root)}/playmart-{label}-")
-
-
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def _written_and_measured(rows: DataFrame, folder: str, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    stored = _written(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), folder)
-    return stored, observation.get
