@@ -12,13 +12,15 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 JsonPath = tuple[str | int, ...]
 
 _ERROR_FIELD = "_error"
-_END_MARK = f"end_{uuid.uuid4().hex[:12]}"
+# Random, so that no line of a file can imitate them.
+_OBJECTS, _END_MARK, _NUMBER_MARK = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("objects", "end", "number"))
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR_FIELD}
 
 _PATH_STEP = re.compile(r"""\.([^.\[\]*]+)|\['([^']*)'\]|\["([^"]*)"\]|\[([0-9]+)\]""")
 
 # From the end of the last match, over whole strings and punctuation, to the next number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+_KEY_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
 
 
 def parse_path(path: str) -> JsonPath | None:
@@ -37,14 +39,15 @@ def parse_enclosed(text: Column | str, shape: StructType | MapType) -> Column:
     """
     if isinstance(shape, StructType):
         shape = StructType([*shape.fields, StructField(_END_MARK, StringType())])
-    envelope = StructType([StructField("objects", ArrayType(shape)), StructField(_ERROR_FIELD, StringType())])
-    return F.from_json(F.concat(F.lit('{"objects":['), text, F.lit(f',{{"{_END_MARK}":"."}}]}}')), envelope, _STRICT)
+    envelope = StructType([StructField(_OBJECTS, ArrayType(shape)), StructField(_ERROR_FIELD, StringType())])
+    enclosed = F.concat(F.lit(f'{{"{_OBJECTS}":['), text, F.lit(f',{{"{_END_MARK}":"."}}]}}'))
+    return F.from_json(enclosed, envelope, _STRICT)
 
 
 def only_object(enclosed: str) -> Column:
     """The object parsed by :func:`parse_enclosed`; null unless the text was exactly one JSON object."""
-    whole = f"{enclosed}.{_ERROR_FIELD} IS NULL AND get({enclosed}.objects, 1)['{_END_MARK}'] IS NOT NULL"
-    return F.expr(f"if({whole}, get({enclosed}.objects, 0), NULL)")
+    whole = f"{enclosed}.{_ERROR_FIELD} IS NULL AND get({enclosed}.{_OBJECTS}, 1)['{_END_MARK}'] IS NOT NULL"
+    return F.expr(f"if({whole}, get({enclosed}.{_OBJECTS}, 0), NULL)")
 
 
 def value_at(text: Column | str, path: JsonPath) -> Column:
@@ -59,5 +62,15 @@ def value_at(text: Column | str, path: JsonPath) -> Column:
 
 
 def quote_numbers(text: Column | str) -> Column:
-    """Well-formed JSON with each number turned into a string, so that its digits survive parsing."""
-    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    """Well-formed JSON with each number turned into a marked string, so that its digits survive parsing."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquoted_numbers(value: str) -> str:
+    """SQL that undoes :func:`quote_numbers` in the text of a parsed value, at any depth."""
+    return f"""regexp_replace({value}, '^{_NUMBER_MARK}|"{_NUMBER_MARK}([^"]*)"', '$1')"""
+
+
+def blank_strings(text: Column | str) -> Column:
+    """Well-formed JSON with each string value emptied, so that none can be taken for a value of another type."""
+    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")

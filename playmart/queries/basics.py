@@ -21,7 +21,7 @@ from playmart.session import materialize
 from playmart.sources import inspection
 from playmart.sources.archive import archived_path, restore_files
 from playmart.sources.dataset import Dataset
-from playmart.sources.json_lines import parse_records, read_lines
+from playmart.sources.json_lines import parse_records, read_lines, require_sound
 from playmart.warehouse import Warehouse
 from playmart.warehouse.describe import describe_columns, describe_files
 from playmart.warehouse.writing import file_count
@@ -37,20 +37,20 @@ def preview_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of five raw log records, with their values and the types that they appear to have."""
     records = inspection.preview_records(spark, restore_files(Dataset(spark, data_dir).table("log_lines")))
     fields = inspection.field_values(records.withColumnRenamed("record", "line_text"))
-    return fields.selectExpr("line_text AS record", "field", "type", "string(value) AS value")
+    return fields.selectExpr("line_text AS record", "field", "type", "value")
 
 
 def load_json_by_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound records of the log files, mapped to columns by JSON paths, without storing them."""
+    """The log files mapped to columns by JSON paths, without storing them. A bad line is an error."""
     data = Dataset(spark, data_dir)
     records = parse_records(read_lines(spark, restore_files(data.table("log_lines"))), STAGING_EVENTS, data.log_paths())
-    return records.where("reason IS NULL").select(*STAGING_EVENTS.loaded_columns)
+    return require_sound(records).select(*STAGING_EVENTS.loaded_columns)
 
 
 def load_json_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound records of the song files, mapped to columns by key name, without storing them."""
+    """The song files mapped to columns by key name, without storing them. A bad line is an error."""
     lines = read_lines(spark, restore_files(Dataset(spark, data_dir).table("song_lines")))
-    return parse_records(lines, STAGING_SONGS).where("reason IS NULL").select(*STAGING_SONGS.loaded_columns)
+    return require_sound(parse_records(lines, STAGING_SONGS)).select(*STAGING_SONGS.loaded_columns)
 
 
 def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,9 @@ def coerce_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event and sign-up time of each raw log line, read from epoch milliseconds as timestamps."""
+    """The event and sign-up time of each raw log line, read from epoch milliseconds, and its verdict."""
     records = parse_records(Dataset(spark, data_dir).table("log_lines"), LOG_TIMES, DEFAULT_LOG_PATHS)
-    return records.select("file_path", "line_no", "ts", "registration")
+    return records.select("file_path", "line_no", "ts", "registration", *VERDICT_COLUMNS)
 
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:

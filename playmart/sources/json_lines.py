@@ -15,7 +15,15 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from playmart.filesystem import FileSystem
 from playmart.functions.conversion import conversion_failed, converted, decimal_places
-from playmart.functions.json_text import JsonPath, only_object, parse_enclosed, parse_path, quote_numbers, value_at
+from playmart.functions.json_text import (
+    JsonPath,
+    only_object,
+    parse_enclosed,
+    parse_path,
+    quote_numbers,
+    unquoted_numbers,
+    value_at,
+)
 from playmart.operators.constraints import BAD_NUMBER, MALFORMED, VERDICT_COLUMNS, Check, column_checks, with_verdict
 from playmart.schema import Table
 
@@ -86,6 +94,12 @@ def parse_records(lines: DataFrame, table: Table, paths: Mapping[str, str] | Non
     return with_verdict(typed, checks).select(*lines.columns, *steps, *VERDICT_COLUMNS)
 
 
+def require_sound(records: DataFrame) -> DataFrame:
+    """Parsed lines of files, such that reading them fails at a bad one, whichever columns are read."""
+    fault = "concat_ws(' ', reason, column_name, 'in', file_path)"
+    return records.where(f"assert_true(reason IS NULL, {fault}) IS NULL")
+
+
 def _with_file_path(text: DataFrame) -> DataFrame:
     located = text.selectExpr("_metadata.file_path AS uri", "value AS line_text")
     path = "if(contains(uri, '%'), url_decode(replace(uri, '+', '%2B')), uri)"
@@ -119,15 +133,17 @@ def _with_exact_texts(fields: DataFrame, table: Table, steps: Mapping[str, JsonP
     flagged = fields.selectExpr("*", *(f"{doubt} AS `_doubt_{name}`" for name, doubt in doubts.items()))
     any_doubt = F.expr(" OR ".join(f"`_doubt_{name}`" for name in steps))
     quoted = flagged.withColumn("_quoted", F.when(any_doubt, quote_numbers("line_text")))
+    exact = {name: unquoted_numbers(f"_exact.`{name}`") for name in steps}
     return _with_fields(quoted, "_exact", "_quoted", steps).selectExpr(
-        "*", *(f"if(`_doubt_{name}`, _exact.`{name}`, _parsed.`{name}`) AS `_text_{name}`" for name in steps)
+        "*", *(f"if(`_doubt_{name}`, {exact[name]}, _parsed.`{name}`) AS `_text_{name}`" for name in steps)
     )
 
 
 def _double_may_differ(text: str, data_type: str) -> str:
     """SQL that is true if the number in the file might be stored differently from its nearest double."""
     if data_type == "string":
-        return f"(ascii({text}) BETWEEN ascii('-') AND ascii('9') OR endswith({text}, 'Infinity\"'))"
+        nested = f"ascii({text}) IN (ascii('{{'), ascii('['))"
+        return f"(ascii({text}) BETWEEN ascii('-') AND ascii('9') OR {nested} OR endswith({text}, 'Infinity\"'))"
     places = decimal_places(data_type)
     if places is None:
         return "false"

@@ -11,7 +11,7 @@ import pytest
 from playmart.functions.json_text import parse_path
 from playmart.operators.literals import literal_rows
 from playmart.schema import STAGING_SONGS, Table
-from playmart.sources.json_lines import parse_records, read_lines, read_path_mapping
+from playmart.sources.json_lines import parse_records, read_lines, read_path_mapping, require_sound
 from tests.samples import write_files
 
 TABLE = Table("sample", {"name": "string", "n": "int", "d": "decimal(18,5)"}, max_lengths={"name": 20})
@@ -51,6 +51,7 @@ def test_anything_but_one_object_is_malformed(spark):
         *["\t", "text", "null", "12", '""', '[{"n": 1}]', "[]", "{", '{"name": "cut', '{"n": [1', 'n": 1}'],
         *['{"n": 1}{"n": 2}', '{"n": 1},{"n": 2}', '{"n": 1} x', '{"n": 1}}', '{"n": 1}]}', '{"n": 1},'],
         *['{"n": 1}],"more":[{}', '{"n": 1,}', "{'n': 1}", "{n: 1}", '{"d": NaN}', '{"n": 01}', '{"n": +1}'],
+        *['{"name":"A"}],"objects":[{"name":"B"}', '],"objects":[{"name":"B"}'],
         *['{"name": "a\tb"}', '{"other": "a\tb"}', '{"name": "\\x"}', '{"other": [1,]}', '{"n": 1 /* one */}'],
     ]
     assert parse(spark, lines) == [(None, None, None, "malformed", None)] * len(lines)
@@ -155,3 +156,14 @@ def test_mapping_file_needs_one_path_per_column(spark, tmp_path):
     assert read_path_mapping(spark, f"{tmp_path}/paths.json", TABLE) == {"name": "$.a", "n": "$.b", "d": "$.c"}
     with pytest.raises(ValueError, match="3 paths"):
         read_path_mapping(spark, f"{tmp_path}/paths.json", STAGING_SONGS)
+
+
+def test_nested_values_keep_their_digits(spark):
+    nested = '{"a":1.50,"b":[12345678901234567890.5,"1.50",-1e400]}'
+    assert parse(spark, [f'{{"name": {nested}}}'], TABLE.without_limits())[0][0] == nested
+
+
+def test_a_strict_read_fails_at_a_bad_line_even_if_only_counted(spark, tmp_path):
+    lines = read_lines(spark, write_files(tmp_path, {"1.json": ["{}", '{"n": "x"}']}))
+    with pytest.raises(Exception, match="bad_number n in .*1.json"):
+        require_sound(parse_records(lines, TABLE)).count()
