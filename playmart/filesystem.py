@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,25 @@ class FileSystem:
         """The bytes in a file, or under a folder."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def count_matches(self, pattern: str) -> int:
+        return len(self._hadoop.globStatus(self._path(pattern)) or ())
+
+    def size_of_matches(self, pattern: str) -> int:
+        """The bytes in and under all that a glob pattern matches."""
+        matches = self._hadoop.globStatus(self._path(pattern)) or ()
+        return sum(self._hadoop.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def files_of_matches(self, pattern: str) -> dict[str, int]:
+        """The size of each file that a glob pattern matches, or that lies under a folder which it matches."""
+        sizes, waiting = {}, list(self._hadoop.globStatus(self._path(pattern)) or ())
+        while waiting:
+            status = waiting.pop()
+            if status.isDirectory():
+                waiting.extend(self._hadoop.listStatus(status.getPath()))
+            else:
+                sizes[status.getPath().toString()] = status.getLen()
+        return sizes
+
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
@@ -69,3 +90,8 @@ class FreshFolder:
 
     def discard(self, subfolder: str = "") -> None:
         self._delete(f"{self.path}/{subfolder}")
+
+
+def arrow_uri(path: str) -> str:
+    """A qualified path as ``pyarrow.fs`` spells it."""
+    return quote(re.sub("^s3a:", "s3:", path), safe=":/@")

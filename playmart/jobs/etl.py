@@ -22,6 +22,8 @@ from playmart.schema import (
     Table,
 )
 from playmart.session import concurrently
+from playmart.sources.archive import with_archived_paths
+from playmart.sources.inspection import read_prefix
 from playmart.sources.json_lines import Folders, parse_records, read_lines
 from playmart.warehouse import Load, LoadFailed, PendingLoad, Warehouse
 
@@ -35,21 +37,28 @@ DEFAULT_LOG_PATHS = {name: f"$.{name}" for name in STAGING_EVENTS.loaded_columns
 LOG_TIMES = Table(
     "log_times", {"userid": "bigint", "page": "string", "ts": "timestamp_ntz", "registration": "timestamp_ntz"}
 )
+SOURCED_SONGS = Table(
+    "sourced_songs", {"source_path": "string", **STAGING_SONGS.columns}, max_lengths=STAGING_SONGS.max_lengths
+)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Where the raw files lie, and the JSON path of each log column. Song records are matched by key name."""
+    """Where the raw files lie, and the JSON path of each log column. Song records are matched by key name.
+
+    Bad lines of folders that were ``restored`` from an archive are reported under their paths in that archive.
+    """
 
     log_folders: Folders
     song_folders: Folders
     log_paths: Mapping[str, str]
+    restored: bool = False
 
     def records(self, spark: SparkSession, table: Table) -> DataFrame:
         """The parsed and judged lines that are meant for a staging table."""
-        if table is STAGING_SONGS:
-            return parse_records(read_lines(spark, self.song_folders), table)
-        return parse_records(read_lines(spark, self.log_folders), table, self.log_paths)
+        folders, paths = (self.song_folders, None) if table is STAGING_SONGS else (self.log_folders, self.log_paths)
+        records = parse_records(read_lines(spark, folders), table, paths)
+        return with_archived_paths(records, folders) if self.restored else records
 
 
 @dataclass(frozen=True)
@@ -85,6 +94,14 @@ def load_json(warehouse: Warehouse, table: Table, folders: Folders, paths: Mappi
     return run.steps()[0]
 
 
+def load_song_prefix(warehouse: Warehouse, root: str, prefix: str) -> Step:
+    """Append the song files whose path below the root starts with a text to ``sourced_songs``, all or nothing."""
+    records = parse_records(read_prefix(warehouse.spark, root, prefix), STAGING_SONGS)
+    run = _Run(warehouse, [SOURCED_SONGS])
+    run.load([SOURCED_SONGS], lambda _: records.selectExpr("*", "file_path AS source_path"))
+    return run.steps()[0]
+
+
 def load_staging(
     warehouse: Warehouse, delivery: Delivery, *, run_id: str | None = None, quarantine: bool = False
 ) -> list[Step]:

@@ -8,11 +8,11 @@ from playmart.jobs import upserts
 from playmart.queries.support import salvaged_lines
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.session import scratch_folder
-from playmart.sources.archive import restore_files
+from playmart.sources.archive import restore_files, with_archived_paths
 from playmart.sources.dataset import Dataset
-from playmart.sources.json_lines import read_lines, stream_lines
+from playmart.sources.json_lines import stream_lines
 from playmart.streaming import loads, monitors
-from playmart.streaming.runner import Schedule, files_per_batch, replay
+from playmart.streaming.runner import Schedule, batch_bytes, replay
 from playmart.warehouse import Warehouse
 
 
@@ -21,9 +21,9 @@ def stream_load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     folder = scratch_folder(spark, "landing")
-    restore_files(data.table("log_lines"), f"{folder}/sound")
-    restore_files(salvaged_lines(data, STAGING_EVENTS), f"{folder}/salvaged")
-    lines = stream_lines(spark, folder, files_per_batch(read_lines(spark, folder)))
+    archives = {"sound": data.table("log_lines"), "salvaged": salvaged_lines(data, STAGING_EVENTS)}
+    restored = [restore_files(lines, f"{folder}/{name}", for_stream=True) for name, lines in archives.items()]
+    lines = with_archived_paths(stream_lines(spark, folder, batch_bytes(spark, folder)), restored)
     loads.stage_events(warehouse, lines, data.log_paths(), _once(spark)).awaitTermination()
     return warehouse.read(STAGING_EVENTS)
 

@@ -29,7 +29,7 @@ def restored_delivery(data: Dataset, with_salvaged: bool = False) -> Delivery:
     if with_salvaged:
         archives += [salvaged_lines(data, table) for table in STAGING_TABLES]
     folders = list(concurrently(data.spark, restore_files, archives))
-    return Delivery(folders[0::2], folders[1::2], data.log_paths())
+    return Delivery(folders[0::2], folders[1::2], data.log_paths(), restored=True)
 
 
 def salvaged_lines(data: Dataset, table: Table) -> DataFrame:

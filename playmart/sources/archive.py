@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator
-from itertools import chain, groupby
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.filesystem import FileSystem
+from playmart.filesystem import FileSystem, arrow_uri
 from playmart.session import scratch_folder
 
 LINES_PER_PIECE = 100_000
@@ -23,22 +22,26 @@ LINES_PER_PIECE = 100_000
 # No escaped path contains this.
 _PIECE_MARK = "%piece-"
 
-# Characters that would hide a file from Spark or make it unreadable, and their escapes. In order: the escape
-# character, a colon, a name's leading underscore or dot, and the dot of a compression suffix.
+# Characters that would misplace a file or make it unreadable, and their escapes. In order: the escape character,
+# a colon, the underscore of a bookkeeping name, and the dot of "." or "..", or of a compression or marker suffix.
 _ESCAPES = {
     "%": "%25",
     ":": "%3A",
-    r"(?<![^/])_": "%5F",
-    r"(?<![^/])\.|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)(?:/|\z))": "%2E",
+    r"(?<![^/])_(?=SUCCESS|temporary|spark_metadata|metadata|common_metadata|[^/]*=)": "%5F",
+    r"(?<![^/])\.(?=\.?(?:/|\z))|\.(?=(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|crc|_COPYING_)(?:/|\z))": "%2E",
 }
+_STREAM_ESCAPES = {r"(?<![^/])_": "%5F", r"(?<![^/])\.": "%2E"}
 
 
-def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = LINES_PER_PIECE) -> str:
+def restore_files(
+    lines: DataFrame, folder: str | None = None, lines_per_piece: int | None = LINES_PER_PIECE, for_stream: bool = False
+) -> str:
     """Write the archived lines, unchanged, as files at their paths under a new folder, and return it.
 
     By default it lies in the shared folder. The executors reach it through ``pyarrow.fs``.
     One task streams each file. So that a huge file does not hold up the rest, its lines after the first
     ``lines_per_piece`` go to numbered pieces beside it. Pass None where the file itself is the unit of work.
+    ``for_stream`` also escapes hidden names, which a stream would not see.
     """
     spark = lines.sparkSession
     folder = folder or scratch_folder(spark, "delivery")
@@ -47,28 +50,31 @@ def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece:
     if file_system.exists(folder):
         raise FileExistsError(folder)
     file_system.make_folder(folder)
-    # Hadoop's scheme for S3 is not Arrow's.
-    uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
+    uri = arrow_uri(folder)
 
-    path = _stored_path(F.col("file_path"))
+    path = _stored_path(F.col("file_path"), for_stream)
     if lines_per_piece:
         piece = F.expr(f"nullif((line_no - 1) div {lines_per_piece}, 0)")
         path = F.concat_ws(_PIECE_MARK, path, piece)
 
-    # Defined here so that it is sent to the executors by value; they need no copy of this package.
+    # These are defined here so that they are sent to the executors by value; they need no copy of this package.
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+        """Each file of a batch, with its lines there as one buffer."""
+        paths = pc.run_end_encode(batch["path"])
+        for name, (start, end) in zip(paths.values.to_pylist(), pairwise([0, *paths.run_ends.to_pylist()])):
+            yield name, pc.binary_join(pa.ListArray.from_arrays([start, end], batch["line"]), b"")[0].as_buffer()
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(uri)
-        columns = ([column.to_numpy(zero_copy_only=False) for column in batch.columns] for batch in batches)
-        rows = chain.from_iterable(zip(paths, texts, strict=True) for paths, texts in columns)
-        for name, file_rows in groupby(rows, key=itemgetter(0)):
+        for name, parts in groupby((part for batch in batches for part in stretches(batch)), key=itemgetter(0)):
             target = f"{root}/{name}"
             parent = posixpath.dirname(target)
             files.create_dir(parent)
-            # A hidden name until it is complete, so that a task can be run twice.
-            draft = f"{parent}/.{uuid.uuid4().hex}"
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-                for _, line in file_rows:
-                    stream.write(line)
+            # A name that no reader takes until the file is complete, so that a task can be run twice.
+            draft = f"{parent}/.{uuid.uuid4().hex}._COPYING_"
+            with files.open_output_stream(draft, compression=None) as stream:
+                for _, text in parts:
+                    stream.write(text)
             files.move(draft, target)
         yield from ()
 
@@ -78,12 +84,19 @@ def restore_files(lines: DataFrame, folder: str | None = None, lines_per_piece:
     return folder
 
 
+def with_archived_paths(lines: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Lines read from restored folders, with each ``file_path`` as the archive spells it."""
+    path = F.col("file_path")
+    relative = [F.when(path.startswith(f"{folder}/"), F.substr(path, F.lit(len(folder) + 2))) for folder in folders]
+    return lines.withColumn("file_path", F.coalesce(*relative)).withColumn("file_path", archived_path("file_path"))
+
+
 def archived_path(stored: str) -> Column:
     """The archive's spelling of a restored file's relative path."""
     return F.expr(f"url_decode(replace(substring_index({stored}, '{_PIECE_MARK}', 1), '+', '%2B'))")
 
 
-def _stored_path(archived: Column) -> Column:
-    for pattern, escape in _ESCAPES.items():
+def _stored_path(archived: Column, for_stream: bool) -> Column:
+    for pattern, escape in (_ESCAPES | _STREAM_ESCAPES if for_stream else _ESCAPES).items():
         archived = F.regexp_replace(archived, pattern, escape)
     return archived

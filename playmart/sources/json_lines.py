@@ -26,22 +26,30 @@ from playmart.functions.json_text import (
 )
 from playmart.operators.constraints import BAD_NUMBER, MALFORMED, VERDICT_COLUMNS, Check, column_checks, with_verdict
 from playmart.schema import Table
+from playmart.sources.hidden_files import find_hidden
+
+MAX_BATCH_BYTES = 16 * 1024**3
 
 Folders = str | Sequence[str]
 
 
 def read_lines(spark: SparkSession, folders: Folders) -> DataFrame:
-    """``file_path`` and ``line_text`` of every line in every file under the folders, at any depth."""
+    """``file_path`` and ``line_text`` of every line in every file under the folders, at any depth and of any name."""
     paths = [folders] if isinstance(folders, str) else list(folders)
-    return _with_file_path(spark.read.option("recursiveFileLookup", True).text(paths))
+    lines = _with_file_path(spark.read.option("recursiveFileLookup", True).text(paths))
+    hidden = find_hidden(spark, paths)
+    return lines.unionByName(read_hidden(spark, hidden)) if hidden else lines
+
 
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Like :func:`read_lines`, as a stream of the files that land in the folder.
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files that land in the folder."""
+    Spark's streams cannot see hidden files, so this refuses to start while there are any.
+    """
+    if hidden := find_hidden(spark, [folder]):
+        raise ValueError(f"a stream would miss {len(hidden)} hidden files, such as {min(hidden)}; rename them")
     # By default Spark ignores a new file whose modification time is a week older than the newest it has seen.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     return _with_file_path(reader.text(folder))
 
 

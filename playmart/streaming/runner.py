@@ -12,11 +12,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.filesystem import FileSystem
 from playmart.session import scratch_folder
+from playmart.sources.json_lines import MAX_BATCH_BYTES
 
 REPLAY_BATCHES = 3
 
@@ -53,20 +54,24 @@ def start(stream: DataFrame, schedule: Schedule, apply_batch: Callable[[DataFram
     return writer.trigger(**trigger).start()
 
 
-def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
-    """How many of the files behind a DataFrame to take at a time, to get through them in so many batches."""
-    return max(1, math.ceil(len(files.inputFiles()) / batches))
+def batch_bytes(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> int:
+    """A batch size that gets through the files under a path in at least so many batches, none of them huge."""
+    return min(FileSystem(spark, path).size(path) // batches + 1, MAX_BATCH_BYTES)
 
 
-def replay(rows: DataFrame, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(rows: DataFrame, path: str, batches: int = REPLAY_BATCHES, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream that delivers the Parquet table at ``path``, read as ``rows``, unchanged and in several batches.
 
-    A table of many files is streamed where it lies. One with too few is first copied into smaller files.
+    A large table takes as many batches as ``max_bytes`` requires. A table of many files is streamed where it
+    lies. One with too few is first copied into smaller files, because Spark never splits a file between batches.
     """
     spark = rows.sparkSession
-    if len(rows.inputFiles()) < batches:
+    needed = max(batches, math.ceil(FileSystem(spark, path).size(path) / max_bytes))
+    if len(rows.inputFiles()) < needed:
         path = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / batches))).parquet(path)
+        rows.write.option("maxRecordsPerFile", max(1, math.ceil(rows.count() / needed))).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
     reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(rows, batches)).parquet(path)
+    if needed > batches:
+        return reader.option("maxBytesPerTrigger", max_bytes).parquet(path)
+    return reader.option("maxFilesPerTrigger", max(1, math.ceil(len(rows.inputFiles()) / batches))).parquet(path)
