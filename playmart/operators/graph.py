@@ -111,12 +111,13 @@ def _walk_step(links: DataFrame, scores: DataFrame, arriving_by_jump: float) ->
     )
 
 
-def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: int = 15) -> DataFrame:
+def bipartite_communities(ties: DataFrame, tolerance: float = 1e-3, max_passes: int = 100) -> DataFrame:
     """Communities of the ``node`` side of a bipartite graph of distinct (``node``, ``peer``, ``weight``).
 
     The two sides take turns at joining the neighbouring community that raises modularity most, as in Barber,
     "Modularity and community detection in bipartite networks" (2007). Each turn is linear in the ties: nodes that
-    share a peer are never paired. It ends when a pass gains less than ``min_gain`` modularity.
+    share a peer are never paired. Modularity never falls; it has converged when a pass gains no more than
+    ``tolerance``, and it is an error if that takes over ``max_passes``.
 
     Returns:
         ``node``, ``community``, the node's ``degree``, and the weight of its ties ``inside`` the community.
@@ -126,18 +127,23 @@ def bipartite_communities(ties: DataFrame, min_gain: float = 0.02, max_passes: i
     for side in ("node", "peer"):
         ties = lookup(ties, weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")), side)
     ties = materialize(ties)
+    release(weights)
     degrees = ties.selectExpr("node", "node_degree AS degree").distinct()
     nodes = degrees.selectExpr("*", "xxhash64(node) AS community", "degree AS inside")
+    if not graph["weight"]:
+        return nodes.select("node", "community", "degree", "inside")
     modularity = 0.0
-    for _ in range(max_passes if graph["weight"] else 0):
-        peers = _join_best_community(ties, nodes, "node", "peer", graph["weight"])
+    for _ in range(max_passes):
+        earlier, peers = nodes, _join_best_community(ties, nodes, "node", "peer", graph["weight"])
         nodes, state = materialize_and_measure(
             _join_best_community(ties, peers, "peer", "node", graph["weight"]), surplus=F.sum("surplus")
         )
+        release(earlier)
         modularity, before = state["surplus"] / graph["weight"], modularity
-        if modularity - before < min_gain:
-            break
-    return nodes.select("node", "community", "degree", "inside")
+        if modularity - before <= tolerance:
+            release(ties)
+            return nodes.select("node", "community", "degree", "inside")
+    raise RuntimeError(f"the communities did not converge in {max_passes} passes")
 
 
 def _join_best_community(ties: DataFrame, settled: DataFrame, fixed: str, moving: str, total: int) -> DataFrame:

@@ -4,7 +4,8 @@ A plain window sends a whole group to one task. Here each group's order is cut i
 reduced to one summary row, the summaries give each slice the value carried in from those before it, and the
 window then runs within slices. No task sees more than one slice of a group, or one row per slice.
 
-A slicing is any column that never decreases along the order: see :func:`hour_slices` and :func:`sampled_slices`.
+A slicing is any column that never decreases along the order: see :func:`hour_slices` and :func:`minute_slices`.
+Tables that grow with the log use such arithmetic slices. :func:`sampled_slices` is for those as large as the catalog.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playmart.functions.times import HOUR_MS
+from playmart.functions.times import HOUR_MS, MINUTE_MS
 
 ROWS_PER_SLICE = 50_000
 MAX_SAMPLED_SLICES = 4_096
 
 _SAMPLES_PER_SLICE = 8
+_SLICES_PER_SECTION = 1 << 22
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -30,6 +32,11 @@ def hour_slices(millis: str) -> Column:
     return F.expr(f"({millis}) div {HOUR_MS}")
 
 
+def minute_slices(millis: str) -> Column:
+    """Slices of one minute, for groups that can have many rows in each millisecond."""
+    return F.expr(f"({millis}) div {MINUTE_MS}")
+
+
 def sampled_slices(rows: DataFrame, order: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> Column:
     """Slices of about equal size for any distribution of the order columns. Reads those columns at once.
 
@@ -68,6 +75,20 @@ def running(
     return _scan(rows, name, aggregate, value, frame, keys, slices)
 
 
+def running_by_id(rows: DataFrame, name: str, aggregate: Aggregate, value: Column, *, order: str) -> DataFrame:
+    """Like :func:`running` over a whole table, along unique 64-bit ids with any gaps.
+
+    Slices are ranges of ids, and their summaries are sliced again, so no window sees over 8.4 million rows.
+    """
+    sliced = _sliced(rows, value, F.expr(f"{order} div {1 << 20}"))
+    totals = sliced.groupBy(F.col("_slice").alias("slice")).agg(aggregate("_value").alias("total"))
+    sections = F.expr(f"slice div {_SLICES_PER_SECTION}")
+    carried = preceding(totals, "before", aggregate, F.col("total"), order="slice", slices=sections)
+    frame = _within_slice(()).orderBy("_own", order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seeds = carried.selectExpr("slice AS _slice", "before AS _value")
+    return _evaluate(sliced, seeds, name, aggregate("_value").over(frame))
+
+
 def preceding(
     rows: DataFrame,
     name: str,
@@ -106,9 +127,10 @@ def number_rows(
     seed: int = 0,
     step: int = 1,
     rows_per_slice: int = ROWS_PER_SLICE,
+    slices: Column | None = None,
 ) -> DataFrame:
     """Number all rows ``seed``, ``seed + step``, ... in the given order, without gaps and repeatably."""
-    slices = sampled_slices(rows, order, rows_per_slice)
+    slices = sampled_slices(rows, order, rows_per_slice) if slices is None else slices
     counted = running(rows, name, F.sum, F.lit(1).cast("bigint"), order=order, slices=slices)
     return counted.withColumn(name, (F.col(name) - 1) * step + seed)
 

@@ -14,7 +14,8 @@ from playmart.operators.joins import lookup
 from playmart.operators.literals import literal_rows
 from playmart.plans import star
 from playmart.plans.measures import listener_count, play_count
-from playmart.schema import Table, key_of
+from playmart.schema import SONGPLAYS, Table, key_of
+from playmart.session import materialize
 
 DISTRIBUTION_CANDIDATES = ("start_time", "user_id", "song_id", "artist_id", "session_id")
 
@@ -119,11 +120,15 @@ def key_skew(facts: DataFrame, columns: Sequence[str] = DISTRIBUTION_CANDIDATES)
 
 
 def reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per date: the logged plays, those that match the catalog at all or ambiguously, and the facts they give."""
+    """Per date: the logged plays, those that match the catalog at all or ambiguously, and the facts they give.
+
+    A fact counts on the earliest date of its plays.
+    """
     dated = events.withColumn("play_date", times.date_of("ts"))
     played = star.plays(dated).groupBy("play_date", *star.MATCH_KEY).count()
     judged = played.join(_candidates(catalog), star.MATCH_KEY, "left").select("play_date", "count", "candidates")
-    facts = star.facts(events, catalog).groupBy(F.expr("CAST(start_time AS DATE) AS play_date"))
+    matches = star.plays_as_facts(dated, star.recordings(catalog)).groupBy(*SONGPLAYS.loaded_columns)
+    facts = matches.agg(F.min("play_date").alias("play_date")).groupBy("play_date")
     both = judged.unionByName(facts.agg(F.expr("count(*) AS facts")), allowMissingColumns=True)
     days = both.groupBy("play_date").agg(
         F.expr("sum(count) AS plays"),
@@ -160,9 +165,8 @@ def ambiguous_recordings(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def arrival_lateness(events: DataFrame) -> DataFrame:
     """Per date of event time, how far rows lagged behind the latest time that had arrived before them."""
-    timed = star.having(events, "ts").select("event_id", "ts")
-    slices = ordered.sampled_slices(timed, ["event_id"])
-    seen = ordered.running(timed, "latest_ts", F.max, F.col("ts"), order=["event_id"], slices=slices)
+    timed = materialize(star.having(events, "ts").select("event_id", "ts"))
+    seen = ordered.running_by_id(timed, "latest_ts", F.max, F.col("ts"), order="event_id")
     late = seen.select(times.date_of("ts").alias("event_date"), F.expr("latest_ts - ts AS lateness"))
     return late.groupBy("event_date").agg(
         F.expr("count(*) AS events"),

@@ -54,9 +54,13 @@ def facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def facts_of_recordings(events: DataFrame, known_recordings: DataFrame) -> DataFrame:
     """Like :func:`facts`, for callers that match many batches against the same :func:`recordings`."""
+    return plays_as_facts(events, known_recordings).select(*SONGPLAYS.loaded_columns).distinct()
+
+
+def plays_as_facts(events: DataFrame, known_recordings: DataFrame) -> DataFrame:
+    """Each matched play with the columns of the fact that it gives, beside its own."""
     timed = matched_plays(events, known_recordings).withColumn("start_time", times.second_of("ts"))
-    named = timed.withColumnsRenamed({"userid": "user_id", "sessionid": "session_id", "useragent": "user_agent"})
-    return named.select(*SONGPLAYS.loaded_columns).distinct()
+    return timed.withColumnsRenamed({"userid": "user_id", "sessionid": "session_id", "useragent": "user_agent"})
 
 
 def songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from playmart.functions import times
 from playmart.jobs.etl import DEFAULT_LOG_PATHS, LOG_TIMES
 from playmart.operators.constraints import VERDICT_COLUMNS
 from playmart.operators.joins import lookup, replicate_if_small
-from playmart.operators.ordered import number_rows
+from playmart.operators.ordered import minute_slices, number_rows
 from playmart.plans import star
 from playmart.plans.charts import best_titles
 from playmart.queries.support import salvaged_lines, staged_facts, store, table_summary
@@ -112,7 +112,9 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts numbered from 0 in time order, without gaps and the same on every run."""
     facts = materialize(staged_facts(spark, data_dir))
-    return number_rows(facts, SONGPLAYS.identity, SONGPLAYS.loaded_columns).select(*SONGPLAYS.columns)
+    timed = facts.withColumn("ts", times.to_millis("start_time"))
+    numbered = number_rows(timed, SONGPLAYS.identity, SONGPLAYS.loaded_columns, slices=minute_slices("ts"))
+    return numbered.select(*SONGPLAYS.columns)
 
 
 def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

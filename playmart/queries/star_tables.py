@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.identity import with_unique_ids
 from playmart.plans import charts, star
 from playmart.queries.support import staged_facts
+from playmart.schema import SONGPLAYS
 from playmart.sources.dataset import Dataset
 
 
@@ -47,4 +49,4 @@ def sample_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_matched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five whole facts that have a song id."""
-    return charts.sample_matched_plays(build_songplays(spark, data_dir))
+    return with_unique_ids(charts.sample_matched_plays(staged_facts(spark, data_dir)), SONGPLAYS.identity)
