@@ -1,7 +1,8 @@
-"""Exact co-occurrence and set-similarity searches that do not pair up the members of a huge group."""
+"""Co-occurrence and set-similarity searches that do not pair up the members of a huge group."""
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -14,15 +15,13 @@ from playmart.session import materialize, materialize_and_measure
 
 BLOCK_ROWS = 256
 
-# One bit for each giant basket in a signed 64-bit mask.
-_MASK_BITS = 63
 _SIGNATURE_WORDS = 4
 
 
 def top_partners(members: DataFrame, k: int, giant_size: int = BLOCK_ROWS) -> DataFrame:
     """For each item of the distinct (``basket``, ``item``) rows, the ``k`` items that share the most baskets with it.
 
-    Ordinary baskets are counted directly. The largest baskets above ``giant_size`` are never expanded: each
+    Ordinary baskets are counted directly. Baskets above ``giant_size``, however many, are never expanded: each
     becomes a bit in its items' masks, so two items' share of them is one bit count. See :func:`_giant_candidates`
     for partners that meet in giants only.
 
@@ -31,13 +30,13 @@ def top_partners(members: DataFrame, k: int, giant_size: int = BLOCK_ROWS) -> Da
     """
     members = materialize(members)
     largest_first = [F.desc("count"), "basket"]
-    largest = members.groupBy("basket").count().where(f"count > {giant_size}").orderBy(*largest_first).limit(_MASK_BITS)
+    largest = members.groupBy("basket").count().where(f"count > {giant_size}")
     giants, found = materialize_and_measure(
         largest.select("basket", (F.row_number().over(Window.orderBy(*largest_first)) - 1).alias("bit")),
         giants=F.count("*"),
     )
     if found["giants"]:
-        counts = _counts_with_giants(members, F.broadcast(giants), k)
+        counts = _counts_with_giants(members, giants, found["giants"], k)
     else:
         counts = _direct_counts(members)
 
@@ -55,25 +54,32 @@ def _direct_counts(members: DataFrame) -> DataFrame:
     return counts.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "count AS shared")
 
 
-def _counts_with_giants(members: DataFrame, giants: DataFrame, k: int) -> DataFrame:
-    masks = members.join(giants, "basket").groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-    masks = materialize(masks)
-    ordinary = _direct_counts(members.join(giants, "basket", "left_anti"))
-    candidates = ordinary.unionByName(_giant_candidates(masks, k).withColumn("shared", F.lit(0)))
+def _counts_with_giants(members: DataFrame, giants: DataFrame, n_giants: int, k: int) -> DataFrame:
+    held = materialize(lookup(members, giants, "basket").select("item", "bit"))
+    words = held.groupBy("item", F.expr("bit >> 6 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit & 63)) AS bits"))
+    by_word = words.groupBy("item").agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+    mask = f"transform(sequence(0, {(n_giants - 1) >> 6}), word -> coalesce(try_element_at(words, word), 0)) AS mask"
+    masks = materialize(by_word.selectExpr("item", mask))
+    ordinary = _direct_counts(lookup(members, giants, "basket", "left_anti"))
+    candidates = ordinary.unionByName(_giant_candidates(lookup(held, masks, "item"), k).withColumn("shared", F.lit(0)))
     pairs = candidates.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
     masked = lookup(lookup(pairs, masks, "item", "left"), masks.toDF("partner", "partner_mask"), "partner", "left")
-    return masked.selectExpr("item", "partner", "shared + coalesce(bit_count(mask & partner_mask), 0) AS shared")
+    return masked.selectExpr("item", "partner", f"shared + coalesce({_common_bits('mask')}, 0) AS shared")
 
 
-def _giant_candidates(masks: DataFrame, k: int) -> DataFrame:
+def _common_bits(mask: str) -> str:
+    return f"aggregate(zip_with({mask}, partner_{mask}, (a, b) -> bit_count(a & b)), 0, (total, bits) -> total + bits)"
+
+
+def _giant_candidates(bits: DataFrame, k: int) -> DataFrame:
     """For each item and each of its giants, the only ``k + 1`` members that giants alone can make a top partner.
 
     Look at a pair in the smallest giant that it shares; bits are numbered from the largest. Its count then depends
     only on the two masks up to that bit, the ``prefix``. Items with equal prefixes are interchangeable, so each
     class searches once and offers only its least items. The largest giant is a single class.
     """
-    bits = masks.selectExpr("*", f"explode(sequence(0, {_MASK_BITS - 1})) AS bit").where("bit_get(mask, bit) = 1")
-    classed = bits.selectExpr("item", "bit", "mask & shiftrightunsigned(-1L, 63 - bit) AS prefix")
+    last_word = "mask[bit >> 6] & shiftrightunsigned(-1L, 63 - (bit & 63))"
+    classed = bits.selectExpr("item", "bit", f"array_append(slice(mask, 1, bit >> 6), {last_word}) AS prefix")
     offers = top_per_group(classed, ["prefix"], ["item"], k + 1, "place")
     searches = offers.where("place = 1").select("bit", "prefix")
     offered = offers.selectExpr("bit", "prefix AS partner_prefix", "item AS partner")
@@ -118,7 +124,33 @@ def similar_sets(
     ]
     met = _blocked_join(probes, indexed, "item", "other_owner").where(" AND ".join(f"({test})" for test in possible))
     candidates = met.selectExpr("owner", "other_owner", "size + other_size AS sizes").distinct()
+    return _verified(candidates, sets, threshold)
 
+
+def probably_similar_sets(
+    sets: DataFrame, threshold: Fraction, min_size: int = 1, recall: float = 0.98, band_size: int = 5
+) -> DataFrame:
+    """Like :func:`similar_sets`, but candidates come from bands of MinHash values, so popular items cost nothing.
+
+    Every pair returned is exact. One right at the threshold is found with the chance ``recall``, others more surely.
+    """
+    agreeing = float(threshold) ** band_size
+    bands = math.ceil(math.log(1 - recall, 1 - agreeing)) if agreeing < 1 else 1
+    sets = materialize(sets)
+    hashed = sets.hint("rebalance", "owner").selectExpr("owner", "xxhash64(item) AS hash")
+    least = ", ".join(f"min(xxhash64(hash, band, {value}))" for value in range(band_size))
+    banded = hashed.withColumn("band", F.explode(F.lit(list(range(bands))))).groupBy("owner", "band")
+    keys = banded.agg(F.expr(f"xxhash64({least}) AS key"), F.expr("count(*) AS size")).where(f"size >= {min_size}")
+    keys = materialize(keys.select("key", "owner", "size"))
+    met = _blocked_join(keys, keys.toDF("key", "other_owner", "other_size"), "key", "other_owner")
+    ordered_pairs = met.where("other_size < size OR other_size = size AND other_owner < owner")
+    possible = ordered_pairs.where(f"other_size * {threshold.denominator} >= size * {threshold.numerator}")
+    candidates = possible.selectExpr("owner", "other_owner", "size + other_size AS sizes").distinct()
+    return _verified(candidates, sets, threshold)
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    over, under = threshold.numerator, threshold.denominator
     smaller_items = lookup(candidates, sets.selectExpr("owner AS other_owner", "item"), "other_owner")
     common = lookup(smaller_items, sets.select("owner", "item"), ["owner", "item"], "left_semi")
     counts = common.groupBy("owner", "other_owner", "sizes").agg(F.expr("count(*) AS shared"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.graph import bipartite_communities
 from playmart.operators.joins import lookup
-from playmart.operators.similarity import similar_sets, top_partners
+from playmart.operators.similarity import probably_similar_sets, similar_sets, top_partners
 from playmart.plans.measures import least_value
 from playmart.plans.star import having
 
@@ -27,10 +27,16 @@ def similar_artists(facts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def similar_listeners(facts: DataFrame, threshold: Fraction = Fraction(1, 2), min_songs: int = 5) -> DataFrame:
-    """All pairs of users whose sets of played songs have at least the given Jaccard similarity."""
+def similar_listeners(
+    facts: DataFrame, threshold: Fraction = Fraction(1, 2), min_songs: int = 5, exact: bool = False
+) -> DataFrame:
+    """Nearly all pairs of users whose sets of played songs have at least the given Jaccard similarity.
+
+    ``exact`` finds all of them, at a cost that grows with the square of the users per song.
+    """
     sets = having(facts, "user_id", "song_id").selectExpr("user_id AS owner", "song_id AS item").distinct()
-    return similar_sets(sets, threshold, min_songs).toDF("user_a", "user_b", "shared_songs", "jaccard")
+    search = similar_sets if exact else probably_similar_sets
+    return search(sets, threshold, min_songs).toDF("user_a", "user_b", "shared_songs", "jaccard")
 
 
 def audience_communities(facts: DataFrame) -> DataFrame:
