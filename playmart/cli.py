@@ -1,4 +1,4 @@
-"""The command line. It exits with status 1 if a load was refused."""
+"""The command line. It exits with status 1 if a load was refused, or an erasure left files behind."""
 
 from __future__ import annotations
 
@@ -9,17 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.jobs import etl, file_loads, reporting
+from playmart.filesystem import FileSystem
+from playmart.jobs import etl, file_loads, maintenance, reporting
 from playmart.jobs.updates import update_warehouse
 from playmart.queries import named_queries
-from playmart.schema import STAGING_EVENTS, WAREHOUSE_TABLES
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAR_TABLES, WAREHOUSE_TABLES
 from playmart.session import build_session
 from playmart.sources import inspection
 from playmart.sources.json_lines import read_path_mapping, stream_lines
 from playmart.streaming.loads import stage_events
 from playmart.streaming.runner import Schedule
 from playmart.warehouse import Warehouse
-from playmart.warehouse.describe import describe_loads
+from playmart.warehouse.describe import describe_layouts, describe_loads
 
 Arguments = argparse.Namespace
 
@@ -82,6 +83,26 @@ def compact(spark: SparkSession, args: Arguments) -> int:
     return _print_steps([etl.Step(table, _warehouse(spark, args).compact(table))])
 
 
+def erase(spark: SparkSession, args: Arguments) -> int:
+    """Erase users from staging and the star, and list the older folders that must be deleted to complete that."""
+    leftovers = maintenance.erase_users(_warehouse(spark, args), spark.read.parquet(args.users))
+    for folder in leftovers:
+        print(f"still to delete: {folder}")
+    return int(bool(leftovers))
+
+
+def apply_layouts(spark: SparkSession, args: Arguments) -> int:
+    """Rewrite the star in its declared distribution styles and sort keys."""
+    warehouse = _warehouse(spark, args)
+    maintenance.apply_layouts(warehouse)
+    return _deliver(describe_layouts(warehouse, STAR_TABLES), args)
+
+
+def add_play_details(spark: SparkSession, args: Arguments) -> int:
+    """Add each play's length and place in its session to the stored facts."""
+    return _print_steps([etl.Step(SONGPLAYS, maintenance.add_play_details(_warehouse(spark, args)))])
+
+
 def status(spark: SparkSession, args: Arguments) -> int:
     """Show the committed loads, and the folders that no table reads any more."""
     warehouse = _warehouse(spark, args)
@@ -100,8 +121,7 @@ def report(spark: SparkSession, args: Arguments) -> int:
 
 def sql(spark: SparkSession, args: Arguments) -> int:
     """Run a Spark SQL query on the stored tables."""
-    reporting.register_views(_warehouse(spark, args))
-    return _deliver(spark.sql(args.statement), args)
+    return _deliver(reporting.run_sql(_warehouse(spark, args), args.statement), args)
 
 
 def look(spark: SparkSession, args: Arguments) -> int:
@@ -150,6 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--checkpoint", required=True, help="shared folder in which the stream keeps its progress")
     command.add_argument("--interval", help="keep running with a batch this often, such as '5 minutes'")
     add("compact", compact, warehouse).add_argument("table", choices=TABLES)
+    add("erase", erase, warehouse).add_argument("users", help="Parquet table with a user_id column")
+    add("apply-layouts", apply_layouts, warehouse, output)
+    add("add-play-details", add_play_details, warehouse)
     add("status", status, warehouse, output)
     add("rejects", rejects, warehouse, output).add_argument("table", choices=TABLES)
     add("report", report, warehouse, output).add_argument("name", choices=reporting.REPORTS, metavar="name")
@@ -176,7 +199,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.database, args.buckets)
+    log_bytes = sum(FileSystem(spark, logs).size_of_matches(logs) for logs in getattr(args, "logs", []))
+    return Warehouse(spark, args.warehouse, args.database, args.buckets, log_bytes)
 
 
 def _log_paths(spark: SparkSession, args: Arguments) -> Mapping[str, str]:

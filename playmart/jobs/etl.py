@@ -141,7 +141,7 @@ def run_etl(
 
     Args:
         run_id: Names the run. Starting it again under the same name resumes it: committed loads are kept and
-            not repeated. Under a new name, or none, everything is appended again.
+            not repeated, and unfinished output is vacuumed. Under a new name, or none, everything is appended again.
         quarantine: Set bad lines and rows aside instead of failing.
         stop_after: End the run once this table is committed, for example to look at staging first.
     """
@@ -163,7 +163,7 @@ def refresh_weekend_report(warehouse: Warehouse, delivery: Delivery) -> tuple[li
 
 def weekend_report(warehouse: Warehouse) -> DataFrame:
     """The ten titles played most at weekends, from the stored star."""
-    return charts.top_titles(warehouse.read(SONGPLAYS), warehouse.read(SONGS), warehouse.read(TIME))
+    return charts.top_titles(*map(warehouse.read_for_joins, (SONGPLAYS, SONGS, TIME)))
 
 
 class _Run:
@@ -174,6 +174,7 @@ class _Run:
     ) -> None:
         self._warehouse = warehouse
         self._run_id = run_id or uuid.uuid4().hex
+        self._named = run_id is not None
         self._quarantine = quarantine
         self._steps = {table: Step(table, warehouse.find_load(table, self._run_id)) for table in tables}
         self._attempt = 1 + max((step.load.attempt for step in self.steps() if step.load), default=0)
@@ -185,6 +186,8 @@ class _Run:
         """Load tables that do not read each other. They are written side by side and published in order."""
 
         def prepare(table: Table) -> PendingLoad:
+            if self._named:
+                self._warehouse.vacuum(table)
             return self._warehouse.prepare(
                 table, rows_for(table), load_id=self._run_id, quarantine=self._quarantine, attempt=self._attempt
             )

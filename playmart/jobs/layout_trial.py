@@ -10,25 +10,28 @@ from pyspark.sql import DataFrame
 
 from playmart.operators.literals import literal_rows
 from playmart.plans import charts
-from playmart.schema import SONGPLAYS, SONGS, TIME, Layout, Table
+from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Layout, Table, key_of
 from playmart.session import concurrently, materialize
 from playmart.warehouse import Load, Warehouse
 
 Star = Mapping[Table, DataFrame]
 
 CANDIDATES: Mapping[str, Mapping[Table, Layout]] = {
-    "even": {SONGPLAYS: Layout(), SONGS: Layout(), TIME: Layout()},
-    "by_song": {SONGPLAYS: SONGPLAYS.layout, SONGS: SONGS.layout, TIME: TIME.layout},
-    "by_time": {
-        SONGPLAYS: Layout(distribution_key="start_time", sort_key="start_time"),
-        SONGS: Layout(sort_key="song_id"),
-        TIME: Layout(distribution_key="start_time", sort_key="start_time"),
+    "even": dict.fromkeys(STAR_TABLES, Layout()),
+    "by_song": {table: replace(table.layout, replicated=False) for table in STAR_TABLES},
+    "by_song_replicated": {table: table.layout for table in STAR_TABLES},
+    "by_time_replicated": {
+        **{table: Layout(sort_key=key_of(table), replicated=True) for table in STAR_TABLES},
+        **dict.fromkeys((SONGPLAYS, TIME), Layout(distribution_key="start_time", sort_key="start_time")),
     },
 }
 
 WORKLOAD: Mapping[str, Callable[[Star], DataFrame]] = {
     "weekend_top_ten": lambda star: charts.top_titles(star[SONGPLAYS], star[SONGS], star[TIME]),
     "plays_per_song": lambda star: charts.plays_per_song(star[SONGPLAYS], star[SONGS]),
+    "artists_by_gender": lambda star: (
+        star[SONGPLAYS].join(star[USERS], "user_id").join(star[ARTISTS], "artist_id").groupBy("name", "gender").count()
+    ),
 }
 
 
@@ -58,7 +61,7 @@ def compare_layouts(
         return [warehouse.replace(copy[table], rows, quarantine=True) for copy in copies.values()]
 
     list(concurrently(spark, store, next(iter(candidates.values()))))
-    stored = {name: {table: warehouse.read_colocated(copy[table]) for table in copy} for name, copy in copies.items()}
+    stored = {name: {table: warehouse.read_in_layout(copy[table]) for table in copy} for name, copy in copies.items()}
 
     seconds: dict[tuple[str, str], float] = {}
     answers: dict[str, tuple] = {}

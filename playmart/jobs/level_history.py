@@ -9,7 +9,7 @@ from playmart.functions import times
 from playmart.operators.joins import lookup
 from playmart.plans import subscriptions
 from playmart.schema import Layout, Table
-from playmart.session import materialize
+from playmart.session import materialize, release
 from playmart.warehouse import Load, Warehouse
 
 # A late row can split a period, and only the sightings after it say where the old level came back.
@@ -27,7 +27,8 @@ LEVEL_HISTORY = Table(
         "valid_to": "timestamp_ntz",
     },
     required=("user_id", "period_no", "level", "valid_from"),
-    layout=Layout(sort_key="user_id", part="pmod(xxhash64(user_id), {buckets})"),
+    layout=Layout(sort_key="user_id"),
+    revision_key="user_id",
 )
 
 
@@ -35,24 +36,25 @@ def merge_level_history(warehouse: Warehouse, events: DataFrame, load_id: str |
     """Bring the history up to date with a batch of log rows. Repeating a batch changes nothing.
 
     Periods that began before a user's earliest row in the batch keep their start. From that row on, the user's
-    periods are derived again from the stored sightings.
+    periods are derived again from the stored sightings. Nothing is written for other users.
     """
     added = warehouse.append(LEVEL_SIGHTINGS, subscriptions.level_sightings(events), load_id=load_id)
     batch = warehouse.read(LEVEL_SIGHTINGS, load=added)
-    parts = warehouse.parts_of(LEVEL_HISTORY, batch)
-    sightings = _deciding_sightings(warehouse, batch, parts) if parts else batch
+    sightings = _deciding_sightings(warehouse, batch) if warehouse.parts(LEVEL_HISTORY) else batch
     starts = materialize(subscriptions.level_changes(sightings).drop("level_before"))
-    return warehouse.replace(LEVEL_HISTORY, subscriptions.level_periods(starts), parts=parts, load_id=load_id)
+    load = warehouse.revise(LEVEL_HISTORY, subscriptions.level_periods(starts), load_id=load_id)
+    release(starts)
+    return load
 
 
-def _deciding_sightings(warehouse: Warehouse, batch: DataFrame, parts: list[str]) -> DataFrame:
-    """The settled period starts in the parts, and all sightings of the batch's users from its first row on."""
+def _deciding_sightings(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """The settled period starts of the batch's users, and all their sightings from their first row in it on."""
     reopened = batch.groupBy("user_id").agg(F.min("ts").alias("reopened_at"))
     earliest = batch.agg(F.min("ts")).first()[0]
     recent = warehouse.read(LEVEL_SIGHTINGS).where(F.col("ts") >= F.lit(earliest))
     unsettled = lookup(recent, reopened, "user_id").where("ts >= reopened_at")
 
-    periods = warehouse.read(LEVEL_HISTORY, parts=parts)
+    periods = warehouse.read(LEVEL_HISTORY)
     starts = periods.select("user_id", times.to_millis("valid_from").alias("ts"), "level")
-    settled = lookup(starts, reopened, "user_id", "left").where("reopened_at IS NULL OR ts < reopened_at")
+    settled = lookup(starts, reopened, "user_id").where("ts < reopened_at")
     return subscriptions.one_level_per_instant(settled.unionByName(unsettled))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 
+from py4j.java_gateway import JavaObject
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from playmart.functions import times
+from playmart.operators.literals import literal_rows
 from playmart.plans import affinity, audience, catalog, charts, dashboard, estimates, quality, sessions, subscriptions
 from playmart.schema import (
     ARTISTS,
@@ -20,6 +25,9 @@ from playmart.schema import (
 )
 from playmart.warehouse import Warehouse
 
+# Temporary views belong to the session, so one query at a time may use the tables' plain names.
+_VIEW_NAMES = threading.Lock()
+
 # Each report's plan, and the tables to give it.
 REPORTS: Mapping[str, tuple[Callable[..., DataFrame], list[Table]]] = {
     "top_weekend_songs": (charts.top_titles, [SONGPLAYS, SONGS, TIME]),
@@ -65,11 +73,71 @@ REPORTS: Mapping[str, tuple[Callable[..., DataFrame], list[Table]]] = {
 def report(warehouse: Warehouse, name: str) -> DataFrame:
     """One of :data:`REPORTS`, from the stored tables."""
     plan, tables = REPORTS[name]
-    return plan(*map(warehouse.read, tables))
+    return plan(*map(warehouse.read_for_joins, tables))
 
 
 def register_views(warehouse: Warehouse) -> None:
     """Let ``spark.sql`` find the staging and star tables, as they are now, under their plain names."""
     for table in WAREHOUSE_TABLES:
-        rows = warehouse.read_colocated(table) if table.layout.distribution_key else warehouse.read(table)
-        rows.createOrReplaceTempView(table.name)
+        warehouse.read_in_layout(table).createOrReplaceTempView(table.name)
+
+
+def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """Answer a query over the stored tables. Its filters on ``start_time`` skip the data of other days.
+
+    Spark cannot skip Parquet data by a zone-free timestamp. So the query is planned once to see which filters
+    Spark moves to each table's scans, and the table is then narrowed to the stored days that can pass them.
+    """
+    with _VIEW_NAMES:
+        try:
+            return _run_narrowed(warehouse, statement, parameters)
+        finally:
+            for table in WAREHOUSE_TABLES:
+                warehouse.spark.catalog.dropTempView(table.name)
+
+
+def _run_narrowed(warehouse: Warehouse, statement: str, parameters: Mapping[str, object] | None) -> DataFrame:
+    spark = warehouse.spark
+    for table in WAREHOUSE_TABLES:
+        warehouse.read(table).createOrReplaceTempView(table.name)
+    planned = spark.sql(f"SELECT * FROM (\n{statement.rstrip().removesuffix(';')}\n)", parameters)
+    for table in WAREHOUSE_TABLES:
+        conditions = _time_conditions(planned, warehouse, warehouse.definition(table))
+        if conditions and all(conditions):
+            days = _days_that_pass(warehouse, table, " OR ".join(f"({condition})" for condition in conditions))
+            warehouse.read_for_joins(table, days).createOrReplaceTempView(table.name)
+        elif conditions:
+            warehouse.read_in_layout(table).createOrReplaceTempView(table.name)
+    return spark.sql(statement, parameters)
+
+
+def _time_conditions(planned: DataFrame, warehouse: Warehouse, table: Table) -> list[str]:
+    """For each scan of the table, the SQL of its filters on the time column alone; empty if it has none."""
+    plan = planned._jdf.queryExecution().sparkPlan()
+    if plan.subqueriesAll().nonEmpty():
+        return [""]
+    scans = [leaf for leaf in _items(plan.collectLeaves()) if leaf.getClass().getSimpleName() == "FileSourceScanExec"]
+    return [
+        " AND ".join(
+            test.sql().replace(test.references().head().sql(), table.layout.time_column)
+            for test in _items(scan.dataFilters())
+            if [column.name() for column in _items(test.references().toSeq())] == [table.layout.time_column]
+        )
+        for scan in scans
+        if scan.relation().location().rootPaths().head().toString().startswith(f"{warehouse.location}/{table.name}/")
+    ]
+
+
+def _days_that_pass(warehouse: Warehouse, table: Table, condition: str) -> list[int] | None:
+    """The stored days with a whole second that meets the condition; None if it cannot be evaluated on its own."""
+    stored = {(day,) for load in warehouse.loads(table) for day in load.days}
+    seconds = literal_rows(warehouse.spark, stored, "day long").selectExpr("day", "explode(sequence(0, 86399)) AS tick")
+    moments = seconds.withColumn(table.layout.time_column, times.from_seconds("day * 86400 + tick"))
+    try:
+        return [row.day for row in moments.where(condition).select("day").distinct().collect()]
+    except PySparkException:
+        return None
+
+
+def _items(sequence: JavaObject) -> list[JavaObject]:
+    return [sequence.apply(index) for index in range(sequence.size())]

@@ -19,14 +19,15 @@ CURRENT_USERS = Table(
     "current_users",
     {**USERS.columns, "last_ts": "bigint", "last_event_id": "bigint", "last_action": "string", "changed_by": "string"},
     required=("user_id", "last_ts"),
-    layout=Layout(sort_key="user_id", part="pmod(xxhash64(user_id), {buckets})"),
+    layout=Layout(sort_key="user_id"),
+    revision_key="user_id",
 )
 
 
 def upsert_users(
     warehouse: Warehouse, events: DataFrame, *, ties_by_event_id: bool = False, load_id: str | None = None
 ) -> Load:
-    """Keep one row per user, taken from their latest play. Only the parts with users of the batch are rewritten.
+    """Keep one row per user, taken from their latest play. Only the rows that change are written.
 
     A stored row gives way only to a strictly later play, so late and repeated rows never undo newer ones.
 
@@ -44,25 +45,14 @@ def upsert_users(
         "ts AS last_ts",
         "event_id AS last_event_id",
     )
-    values = ", ".join(sightings.columns[1:])
-    parts = warehouse.parts_of(CURRENT_USERS, sightings)
-    stored = warehouse.read(CURRENT_USERS, parts=parts)
     latest = last_per_group(sightings, ["user_id"], ["last_ts", "last_event_id"])
-
-    paired = stored.selectExpr("user_id", f"struct({values}) AS old", "last_action", "changed_by").join(
-        latest.selectExpr("user_id", f"struct({values}) AS new"), "user_id", "full"
-    )
-    later = "new.last_ts > old.last_ts"
+    stored = warehouse.read(CURRENT_USERS).selectExpr("user_id", "last_ts AS old_ts", "last_event_id AS old_event_id")
+    later = "last_ts > old_ts"
     if ties_by_event_id:
-        later += " OR new.last_ts = old.last_ts AND new.last_event_id > old.last_event_id"
-    judged = paired.selectExpr("*", f"CASE WHEN old IS NULL THEN 'inserted' WHEN {later} THEN 'updated' END AS action")
-    merged = judged.select(
-        "user_id",
-        F.expr("if(action IS NULL, old, new) AS winner"),
-        F.coalesce("action", "last_action").alias("last_action"),
-        F.nvl2("action", F.lit(load_id), "changed_by").alias("changed_by"),
-    )
-    return warehouse.replace(CURRENT_USERS, merged.select("*", "winner.*"), parts=parts, load_id=load_id)
+        later += " OR last_ts = old_ts AND last_event_id > old_event_id"
+    action = F.expr(f"CASE WHEN old_ts IS NULL THEN 'inserted' WHEN {later} THEN 'updated' END")
+    judged = latest.join(stored, "user_id", "left").withColumns({"last_action": action, "changed_by": F.lit(load_id)})
+    return warehouse.revise(CURRENT_USERS, judged.where("last_action IS NOT NULL"), load_id=load_id)
 
 
 def current_users(warehouse: Warehouse) -> DataFrame:

@@ -84,7 +84,7 @@ def _giant_candidates(bits: DataFrame, k: int) -> DataFrame:
     searches = offers.where("place = 1").select("bit", "prefix")
     offered = offers.selectExpr("bit", "prefix AS partner_prefix", "item AS partner")
     met = _blocked_join(searches, offered, "bit", "partner")
-    best = top_per_group(met, ["prefix"], [F.expr("-bit_count(prefix & partner_prefix)"), "partner"], k + 1, "place")
+    best = top_per_group(met, ["prefix"], [-F.expr(_common_bits("prefix")), "partner"], k + 1, "place")
     candidates = lookup(classed, best.select("prefix", "partner"), "prefix")
     return candidates.where("item <> partner").select("item", "partner")
 

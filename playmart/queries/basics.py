@@ -15,14 +15,13 @@ from playmart.operators.joins import lookup, replicate_if_small
 from playmart.operators.ordered import minute_slices, number_rows
 from playmart.plans import star
 from playmart.plans.charts import best_titles
-from playmart.queries.support import salvaged_lines, staged_facts, store, table_summary
+from playmart.queries.support import salvaged_lines, scratch_warehouse, staged_facts, store, table_summary
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.session import materialize
 from playmart.sources import inspection
 from playmart.sources.archive import archived_path, restore_files
 from playmart.sources.dataset import Dataset
 from playmart.sources.json_lines import parse_records, read_lines, require_sound
-from playmart.warehouse import Warehouse
 from playmart.warehouse.describe import describe_columns, describe_files
 from playmart.warehouse.writing import file_count
 
@@ -66,7 +65,7 @@ def load_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create ``staging_songs``, fill it and create it again, which changes nothing; list its columns."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.create(STAGING_SONGS)
     warehouse.append(STAGING_SONGS.unconstrained(), Dataset(spark, data_dir).catalog)
     warehouse.create(STAGING_SONGS)
@@ -76,7 +75,7 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the song and artist dimensions, drop the songs, and show what is left of each."""
     catalog = Dataset(spark, data_dir).catalog
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     store(warehouse, {SONGS.unconstrained(): star.songs(catalog), ARTISTS.unconstrained(): star.artists(catalog)})
     warehouse.drop(SONGS)
     columns = {
@@ -88,7 +87,7 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user dimension and read it back through the Spark catalog."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(USERS.unconstrained(), star.users(Dataset(spark, data_dir).log))
     return warehouse.database.read(USERS)
 
@@ -96,7 +95,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the catalog and then its next batch to ``staging_songs``, and return the table."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(STAGING_SONGS.unconstrained(), data.catalog)
     warehouse.append(STAGING_SONGS.unconstrained(), data.catalog_batch)
     return warehouse.read(STAGING_SONGS)
@@ -104,7 +103,7 @@ def insert_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song dimension and return its quarantine: the rows that lack a value or have too long a title."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(SONGS, star.songs(Dataset(spark, data_dir).catalog), quarantine=True)
     return warehouse.rejects(SONGS).select(*SONGS.columns, *VERDICT_COLUMNS)
 
@@ -119,7 +118,7 @@ def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the song dimension in buckets by song id, and show the rows and song ids in each file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(SONGS.unconstrained(), star.songs(Dataset(spark, data_dir).catalog))
     measures = ["count(*) AS row_count", "count(DISTINCT song_id) AS song_ids"]
     return describe_files(warehouse, SONGS, *map(F.expr, measures))
@@ -128,7 +127,7 @@ def distribute_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the artist dimension in order of its key, and show the range of keys in each file."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     files = file_count(data.size("song_catalog"))
     warehouse.append(ARTISTS.unconstrained(), star.artists(data.catalog), files=files)
     measures = ["min(artist_id) AS first_key", "max(artist_id) AS last_key", "count(*) AS row_count"]
@@ -138,7 +137,7 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def distribute_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged catalog in files of equal size, and show the rows in each."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(STAGING_SONGS.unconstrained(), data.catalog, files=file_count(data.size("song_catalog")))
     return describe_files(warehouse, STAGING_SONGS, F.expr("count(*) AS row_count"))
 

@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.jobs import daily_totals, level_history, merges, updates, upserts
+from playmart.jobs import daily_totals, etl, level_history, maintenance, merges, updates, upserts
 from playmart.operators.joins import lookup
 from playmart.plans import star
-from playmart.queries.support import constant, restored_delivery, store, table_summary
-from playmart.schema import DIMENSIONS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES, Table
+from playmart.queries.support import (
+    constant,
+    loaded_warehouse,
+    restored_delivery,
+    scratch_warehouse,
+    store,
+    table_summary,
+)
+from playmart.schema import (
+    DIMENSIONS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Load, Warehouse
 
@@ -17,7 +33,7 @@ from playmart.warehouse import Load, Warehouse
 def append_events_with_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the log batch to the stored log, with event ids above all stored ones."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     table = STAGING_EVENTS.unconstrained()
     history = warehouse.append(table, data.log)
     batch = warehouse.append(table, data.log_batch.select(*table.loaded_columns))
@@ -27,7 +43,7 @@ def append_events_with_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log batch into the stored facts, without doubling plays that were sent again."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     history = merges.merge_plays(warehouse, data.log, data.catalog)
     batch = merges.merge_plays(warehouse, data.log_batch, data.catalog)
     return _old_and_new(warehouse, SONGPLAYS, history, batch)
@@ -36,7 +52,7 @@ def merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add, and return, the facts of earlier plays that only the catalog batch can match."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     merges.merge_plays(warehouse, data.log, data.catalog)
     backfill = merges.backfill_plays(warehouse, data.log, data.catalog, data.catalog_batch)
     return warehouse.read(SONGPLAYS, load=backfill).drop(SONGPLAYS.identity)
@@ -45,7 +61,7 @@ def backfill_late_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the four stored dimensions from both batches, and count what each gained."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     before = merges.merge_dimensions(warehouse, data.log, data.catalog)
     merged = merges.merge_dimensions(warehouse, data.log_batch, data.catalog_batch)
 
@@ -63,7 +79,7 @@ def merge_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user after the log batch, with what the batch did to it."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     upserts.upsert_users(warehouse, data.log)
     upserts.upsert_users(warehouse, data.log_batch)
     return upserts.current_users(warehouse)
@@ -72,7 +88,7 @@ def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song dimension after the catalog batch has replaced the songs it delivers, with what happened to each."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     merges.insert_missing(warehouse, SONGS, star.songs(data.catalog))
     changes = upserts.upsert_songs(warehouse, data.catalog_batch)
     return lookup(warehouse.read(SONGS), changes, "song_id", "left").fillna({"action": "kept"})
@@ -81,7 +97,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's free and paid periods, after late rows of the log batch have corrected them."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     level_history.merge_level_history(warehouse, data.log)
     level_history.merge_level_history(warehouse, data.log_batch)
     return warehouse.read(level_history.LEVEL_HISTORY)
@@ -90,7 +106,7 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per day, after the log batch has replaced the days that it touches."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     history = daily_totals.rebuild_daily_totals(warehouse, data.log)
     batch = daily_totals.refresh_daily_totals(warehouse, data.log, data.log_batch)
     return _old_and_new(warehouse, daily_totals.DAILY_TOTALS, history, batch, flag="refreshed")
@@ -99,7 +115,7 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: stage the raw files on top of the history and merge what is new into the star."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     history = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.star_rows(data.log, data.catalog)}
     store(warehouse, {table.without_limits(): rows for table, rows in history.items()}, quarantine=True)
     updates.update_warehouse(warehouse, restored_delivery(data), run_id="delivery")
@@ -114,13 +130,50 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the fact table after a merge as one load with fewer files, and return its unchanged rows."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     merges.merge_plays(warehouse, data.log, data.catalog)
     merges.merge_plays(warehouse, data.log_batch, data.catalog)
     warehouse.compact(SONGPLAYS)
     return warehouse.read(SONGPLAYS)
 
 
+def vacuum_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and refill the star, leave a load unfinished, vacuum, and compare each table's rows with those on disk."""
+    location = loaded_warehouse(spark, data_dir).location
+    writer = Warehouse(spark, location)
+    for table in STAR_TABLES:
+        writer.drop(table)
+    etl.load_star(writer, quarantine=True)
+    writer.prepare(STAGING_EVENTS.unconstrained(), Dataset(spark, data_dir).log_batch)
+    warehouse = Warehouse(spark, location)
+    maintenance.vacuum(warehouse)
+
+    def columns(table: Table) -> list[str]:
+        return ["count(*) AS row_count", constant(warehouse.read_all_files(table).count(), "bigint", "rows_on_disk")]
+
+    return table_summary(warehouse, {table: columns(table) for table in WAREHOUSE_TABLES})
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who unsubscribe in the log batch from staging and the star, and count what each table lost."""
+    warehouse = Warehouse(spark, loaded_warehouse(spark, data_dir).location)
+    before = {table: sum(load.rows for load in warehouse.loads(table)) for table in WAREHOUSE_TABLES}
+    leavers = Dataset(spark, data_dir).log_batch.where("page = 'Unsubscribe'").selectExpr("userid AS user_id")
+    maintenance.erase_users(warehouse, leavers)
+    columns = {
+        table: [f"{rows}L AS rows_before", f"{rows} - count(*) AS rows_removed", "count(*) AS rows_after"]
+        for table, rows in before.items()
+    }
+    return table_summary(warehouse, columns)
+
+
+def evolve_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add each play's length and place in its session to the stored facts, from staging, and return them."""
+    warehouse = loaded_warehouse(spark, data_dir, [STAGING_EVENTS, STAGING_SONGS, SONGPLAYS])
+    maintenance.add_play_details(warehouse)
+    return Warehouse(spark, warehouse.location).read(SONGPLAYS)
+
+
 def _old_and_new(warehouse: Warehouse, table: Table, old: Load, new: Load, flag: str = "is_new") -> DataFrame:
     """The stored rows of two loads, marked by which of them they came with."""
     earlier = warehouse.read(table, load=old).withColumn(flag, F.lit(False))

@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.jobs import maintenance, reporting
 from playmart.jobs.layout_trial import compare_layouts
 from playmart.plans import charts, dashboard, quality, star
-from playmart.queries.support import staged_facts, store
-from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
+from playmart.queries.support import loaded_warehouse, scratch_warehouse, staged_facts, store
+from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAR_TABLES, TIME, USERS, Layout
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Warehouse
-from playmart.warehouse.describe import describe_files
+from playmart.warehouse.describe import describe_files, describe_layouts
 from playmart.warehouse.writing import MIN_FILES, file_count
 
+HOURLY_PLAYS_SQL = """
+SELECT year, month, day, hour, weekday,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners, count(DISTINCT song_id) AS songs
+FROM songplays JOIN time USING (start_time)
+WHERE start_time >= :since AND start_time < :until
+GROUP BY ALL
+"""
+
 
 def colocate_songs_and_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store songs and facts in the same buckets by song id, and count each song's plays from there."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     facts, songs = star.facts(data.log, data.catalog), star.songs(data.catalog)
     store(warehouse, {SONGPLAYS.unconstrained(): facts, SONGS.unconstrained(): songs})
     return charts.plays_per_song(warehouse.read_colocated(SONGPLAYS), warehouse.read_colocated(SONGS))
@@ -27,7 +38,7 @@ def colocate_songs_and_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts and three dimensions, and count their join by gender, artist location and weekday."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     rows = star.star_rows(data.log, data.catalog)
     tables = (SONGPLAYS, USERS, ARTISTS, TIME)
     store(warehouse, {table.unconstrained(): rows[table] for table in tables})
@@ -36,7 +47,7 @@ def star_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_time_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension in order, and show the range of time in each file."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(TIME, star.time(star.having(Dataset(spark, data_dir).log, "ts")), files=MIN_FILES)
     measures = ["min(start_time) AS first_time", "max(start_time) AS last_time", "count(*) AS row_count"]
     return describe_files(warehouse, TIME, *map(F.expr, measures))
@@ -45,7 +56,7 @@ def store_time_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def spread_staging_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged log in files of equal size whatever its skew, and show the rows and plays in each."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     warehouse.append(STAGING_EVENTS.unconstrained(), data.log, files=file_count(data.size("activity_log")))
     measures = ["count(*) AS row_count", f"count_if({star.IS_PLAY}) AS plays"]
     return describe_files(warehouse, STAGING_EVENTS, *map(F.expr, measures))
@@ -57,6 +68,22 @@ def profile_distribution_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the analysts' queries on three layouts of the star, and keep the fastest."""
+    """Time the analysts' queries on four layouts of the star, and keep the fastest."""
+    data = Dataset(spark, data_dir)
+    return compare_layouts(scratch_warehouse(spark, data_dir), star.star_rows(data.log, data.catalog))
+
+
+def apply_table_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star evenly, give each table its distribution style and sort key for good, and describe them."""
     data = Dataset(spark, data_dir)
-    return compare_layouts(Warehouse.scratch(spark), star.star_rows(data.log, data.catalog))
+    warehouse = scratch_warehouse(spark, data_dir)
+    rows = star.star_rows(data.log, data.catalog)
+    store(warehouse, {replace(table, layout=Layout()): rows[table] for table in STAR_TABLES}, quarantine=True)
+    maintenance.apply_layouts(warehouse)
+    return describe_layouts(Warehouse(spark, warehouse.location), STAR_TABLES)
+
+
+def query_star_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays, listeners and songs per hour of one week, by SQL that skips the stored data of other days."""
+    warehouse = Warehouse(spark, loaded_warehouse(spark, data_dir, [SONGPLAYS, TIME]).location)
+    return reporting.run_sql(warehouse, HOURLY_PLAYS_SQL, {"since": "2024-12-28", "until": "2025-01-04"})

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.jobs import etl, file_loads
-from playmart.queries.support import constant, restored_delivery, store, table_summary
-from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_TABLES, key_of
+from playmart.queries.support import (
+    constant,
+    loaded_warehouse,
+    restored_delivery,
+    scratch_warehouse,
+    table_summary,
+)
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, key_of
 from playmart.sources import inspection
 from playmart.sources.archive import LINES_PER_PIECE, archived_path, restore_files
 from playmart.sources.dataset import Dataset
@@ -19,9 +25,7 @@ from playmart.warehouse.describe import describe_columns
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staged history, and list the columns of its seven empty tables."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    store(warehouse, {STAGING_EVENTS.unconstrained(): data.log, STAGING_SONGS.unconstrained(): data.catalog})
+    warehouse = Warehouse(spark, loaded_warehouse(spark, data_dir, STAGING_TABLES).location)
     etl.reset(warehouse)
     return describe_columns(warehouse, WAREHOUSE_TABLES)
 
@@ -29,21 +33,21 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log files through the path mapping, all or nothing, and return ``staging_events``."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     etl.load_json(warehouse, STAGING_EVENTS, restore_files(data.table("log_lines")), data.log_paths())
     return warehouse.read(STAGING_EVENTS)
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song files by key name, all or nothing, and return ``staging_songs``."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     etl.load_json(warehouse, STAGING_SONGS, restore_files(Dataset(spark, data_dir).table("song_lines")))
     return warehouse.read(STAGING_SONGS)
 
 
 def load_log_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log files into a table whose times are timestamps, reading them as epoch milliseconds."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     folder = restore_files(Dataset(spark, data_dir).table("log_lines"))
     etl.load_json(warehouse, etl.LOG_TIMES, folder, etl.DEFAULT_LOG_PATHS)
     return warehouse.read(etl.LOG_TIMES)
@@ -51,25 +55,26 @@ def load_log_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log and then the song files into staging, and report on both loads."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     return _step_report(warehouse, etl.load_staging(warehouse, restored_delivery(Dataset(spark, data_dir))))
 
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into staging and the star, stopping at the first failure, and report on the seven loads."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     return _step_report(warehouse, etl.run_etl(warehouse, restored_delivery(Dataset(spark, data_dir))))
 
 
 def refresh_weekend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From files to answer: reset, load, and report the weekend's top ten from the stored star."""
-    _, report = etl.refresh_weekend_report(Warehouse.scratch(spark), restored_delivery(Dataset(spark, data_dir)))
+    delivery = restored_delivery(Dataset(spark, data_dir))
+    _, report = etl.refresh_weekend_report(scratch_warehouse(spark, data_dir), delivery)
     return report
 
 
 def rerun_etl_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL twice over the same files: every table doubles, and assigned ids stay unique."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     delivery = restored_delivery(Dataset(spark, data_dir))
     first_run = etl.run_etl(warehouse, delivery)
     etl.run_etl(warehouse, delivery)
@@ -89,7 +94,7 @@ def rerun_etl_without_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the ETL after the fact table, start it afresh under the same name, and tell which start loaded what."""
     delivery = restored_delivery(Dataset(spark, data_dir))
-    interrupted = Warehouse.scratch(spark)
+    interrupted = scratch_warehouse(spark, data_dir)
     etl.run_etl(interrupted, delivery, run_id="delivery", stop_after=SONGPLAYS)
     warehouse = Warehouse(spark, interrupted.location)
     steps = etl.run_etl(warehouse, delivery, run_id="delivery")
@@ -102,7 +107,7 @@ def resume_etl_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL over sound and salvaged files together, with bad lines and rows going to quarantine."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     steps = etl.run_etl(warehouse, restored_delivery(Dataset(spark, data_dir), with_salvaged=True), quarantine=True)
 
     def columns(step: etl.Step) -> list[str]:
@@ -114,7 +119,7 @@ def run_etl_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the star from the staged history, with rows that break a constraint going to quarantine."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     steps = etl.load_star(warehouse, data.log, data.catalog, quarantine=True)
 
     def columns(step: etl.Step) -> list[str]:
@@ -130,7 +135,7 @@ def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the star from the staged history; one row that breaks a constraint fails its load and ends the run."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     steps = etl.load_star(warehouse, data.log, data.catalog)
 
     def columns(step: etl.Step) -> list[str]:
@@ -149,7 +154,7 @@ def report_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_intact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the salvaged files that have no bad line, hold back the others, and give each file's outcome."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     folder = restore_files(data.table("salvaged_lines"), lines_per_piece=None)
     file_loads.load_intact_files(warehouse, folder, data.log_paths())
     return file_loads.file_outcomes(warehouse).withColumn("file_path", archived_path("file_path"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.jobs import upserts
-from playmart.queries.support import salvaged_lines
+from playmart.queries.support import salvaged_lines, scratch_warehouse
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.session import scratch_folder
 from playmart.sources.archive import restore_files, with_archived_paths
@@ -13,13 +13,12 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.json_lines import stream_lines
 from playmart.streaming import loads, monitors
 from playmart.streaming.runner import Schedule, batch_bytes, replay
-from playmart.warehouse import Warehouse
 
 
 def stream_load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage sound and salvaged log files as they land, setting bad lines aside."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     folder = scratch_folder(spark, "landing")
     archives = {"sound": data.table("log_lines"), "salvaged": salvaged_lines(data, STAGING_EVENTS)}
     restored = [restore_files(lines, f"{folder}/{name}", for_stream=True) for name, lines in archives.items()]
@@ -31,7 +30,7 @@ def stream_load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact table current from the log as a stream."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     loads.maintain_songplays(warehouse, events, data.catalog, _once(spark)).awaitTermination()
     return warehouse.read(SONGPLAYS)
@@ -39,7 +38,7 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the time dimension from the log as a stream, never storing a second twice."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     loads.maintain_time(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(TIME)
@@ -47,7 +46,7 @@ def stream_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest name and level current from the log as a stream."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     loads.maintain_current_users(warehouse, events, _once(spark)).awaitTermination()
     return upserts.current_users(warehouse).drop("action")
@@ -56,7 +55,7 @@ def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the weekend's top ten after each batch of the log."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     monitors.monitor_weekend_chart(warehouse, events, data.catalog, _once(spark)).awaitTermination()
     return warehouse.read(monitors.WEEKEND_CHART)
@@ -64,7 +63,7 @@ def stream_weekend_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep requests, plays, failures and listeners per hour and level current from the log as a stream."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     monitors.monitor_hourly_activity(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(monitors.HOURLY_ACTIVITY)
@@ -72,7 +71,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listening_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each user's stream of plays into spells of continuous listening."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = scratch_warehouse(spark, data_dir)
     events = _log_stream(spark, data_dir)
     monitors.monitor_listening_spells(warehouse, events, _once(spark)).awaitTermination()
     return warehouse.read(monitors.LISTENING_SPELLS)

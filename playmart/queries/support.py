@@ -7,10 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.filesystem import FileSystem
 from playmart.jobs.etl import Delivery
 from playmart.jobs.file_loads import lines_for
 from playmart.plans import star
-from playmart.schema import STAGING_TABLES, Table
+from playmart.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES, Table
 from playmart.session import concurrently
 from playmart.sources.archive import restore_files
 from playmart.sources.dataset import Dataset
@@ -23,6 +24,20 @@ def staged_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.facts(data.log, data.catalog)
 
 
+def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with as many buckets as the log of the data folder calls for."""
+    return Warehouse.scratch(spark, FileSystem(spark, data_dir).size_of_matches(f"{data_dir}/*log*.parquet"))
+
+
+def loaded_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Warehouse:
+    """A new warehouse whose tables hold the staged history and the star that derives from it."""
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark, data_dir)
+    rows = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.star_rows(data.log, data.catalog)}
+    wanted = {table.unconstrained() if table in STAGING_TABLES else table: rows[table] for table in tables}
+    store(warehouse, wanted, quarantine=True)
+    return warehouse
+
+
 def restored_delivery(data: Dataset, with_salvaged: bool = False) -> Delivery:
     """The archived log and song files, laid out in folders. Salvaged files get folders of their own."""
     archives = [data.table("log_lines"), data.table("song_lines")]

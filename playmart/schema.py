@@ -15,13 +15,19 @@ class Layout:
         sort_key: The order within each file, and across files too if nothing else places the rows.
         time_column: A timestamp whose day is stored beside each row, so that reads of a few days skip the rest.
         part: SQL expression that divides the table into parts that can be replaced one by one.
-            ``{buckets}`` in it stands for the warehouse's bucket count.
+            ``{buckets}`` in it stands for the warehouse's bucket count. It must not be null for a sound row.
+        replicated: Reports and SQL get the table whole on every node, as long as its measured size allows.
     """
 
     distribution_key: str | None = None
     sort_key: str | None = None
     time_column: str | None = None
     part: str | None = None
+    replicated: bool = False
+
+    @property
+    def style(self) -> str:
+        return "all" if self.replicated else "key" if self.distribution_key else "even"
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +41,7 @@ class Table:
         max_lengths: Limits of text columns, in characters.
         identity: The column that the warehouse numbers on insert.
         layout: How the rows are stored.
+        revision_key: A load supersedes all earlier rows that share a value of this column with one of its own.
     """
 
     name: str
@@ -43,6 +50,7 @@ class Table:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     identity: str | None = None
     layout: Layout = Layout()
+    revision_key: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -65,6 +73,11 @@ class Table:
 # The page that the service logs when a song starts.
 PLAY_PAGE = "NextSong"
 
+# A warehouse with this many buckets keeps each day's facts in a folder. A smaller one puts several days in each.
+DAILY_FOLDER_BUCKETS = 256
+_DAYS_PER_FOLDER = f"greatest(1, {DAILY_FOLDER_BUCKETS} div {{buckets}})"
+DATE_FOLDERS = f"coalesce(string(unix_date(CAST(start_time AS DATE)) div {_DAYS_PER_FOLDER}), 'undated')"
+
 STAGING_EVENTS = Table(
     "staging_events",
     {
@@ -125,7 +138,7 @@ SONGPLAYS = Table(
     required=("songplay_id", "start_time", "user_id"),
     max_lengths={"level": 4},
     identity="songplay_id",
-    layout=Layout(distribution_key="song_id", sort_key="songplay_id", time_column="start_time"),
+    layout=Layout(distribution_key="song_id", sort_key="songplay_id", time_column="start_time", part=DATE_FOLDERS),
 )
 
 USERS = Table(
@@ -133,7 +146,7 @@ USERS = Table(
     {"user_id": "bigint", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},
     required=("user_id",),
     max_lengths={"gender": 1, "level": 4},
-    layout=Layout(sort_key="user_id"),
+    layout=Layout(sort_key="user_id", replicated=True),
 )
 
 SONGS = Table(
@@ -155,7 +168,7 @@ ARTISTS = Table(
     },
     required=("artist_id",),
     max_lengths={"name": 500, "location": 500},
-    layout=Layout(sort_key="artist_id"),
+    layout=Layout(sort_key="artist_id", replicated=True),
 )
 
 TIME = Table(
@@ -170,7 +183,7 @@ TIME = Table(
         "weekday": "string",
     },
     required=("start_time",),
-    layout=Layout(sort_key="start_time", time_column="start_time"),
+    layout=Layout(sort_key="start_time", time_column="start_time", replicated=True),
 )
 
 # In load order.

@@ -86,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict]:
     """Materialize rows and evaluate aggregates over them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions import times
 from playmart.jobs.merges import insert_missing
 from playmart.operators.intervals import merge_intervals
-from playmart.operators.joins import missing_from
+from playmart.operators.joins import lookup, missing_from
 from playmart.plans import charts, star
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, Layout, Table
 from playmart.session import concurrently, materialize
@@ -50,7 +50,8 @@ HOURLY_ACTIVITY = Table(
 LISTENING_SPELLS = Table(
     "listening_spells",
     {"user_id": "bigint", "started": "timestamp_ntz", "ended": "timestamp_ntz", "plays": "bigint"},
-    layout=Layout(sort_key="user_id", part="unix_date(CAST(ended AS DATE)) div 7"),
+    layout=Layout(sort_key="user_id"),
+    revision_key="user_id",
 )
 
 
@@ -88,16 +89,11 @@ def update_hourly_activity(warehouse: Warehouse, events: DataFrame, load_id: str
 def update_listening_spells(warehouse: Warehouse, events: DataFrame, load_id: str) -> None:
     """Merge the batch's plays into the stored spells, which they may extend or unite.
 
-    Spells are stored by the week in which they end. Those that ended before the batch's earliest play could reach
-    them are neither read nor rewritten.
+    Only the spells of the batch's users are written again.
     """
     plays = star.plays(events, "userid", "ts").selectExpr("userid AS user_id", "ts AS first", "ts AS last")
-    parts = warehouse.parts(LISTENING_SPELLS)
-    if parts:
-        reach = plays.select(times.from_millis(f"min(first) - {SPELL_GAP_MS}").alias("ended"))
-        first_week = reach.selectExpr(LISTENING_SPELLS.layout.part).first()[0]
-        parts = [part for part in parts if first_week is not None and int(part) >= first_week]
-    stored = warehouse.read(LISTENING_SPELLS, parts=parts).select(
+    users = plays.select("user_id").distinct()
+    stored = lookup(warehouse.read(LISTENING_SPELLS), users, "user_id", "left_semi").select(
         "user_id",
         times.to_millis("started").alias("first"),
         times.to_millis("ended").alias("last"),
@@ -110,7 +106,7 @@ def update_listening_spells(warehouse: Warehouse, events: DataFrame, load_id: st
         times.from_millis("last").alias("ended"),
         F.col("weight").alias("plays"),
     )
-    warehouse.replace(LISTENING_SPELLS, spells, parts=parts, load_id=load_id)
+    warehouse.revise(LISTENING_SPELLS, spells, load_id=load_id)
 
 
 def monitor_weekend_chart(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -39,10 +39,16 @@ class Database:
         else:
             self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {self._definition(table)} LOCATION {_quoted(folder)}")
             known = set()
-        if outdated := known - partitions.keys():
+        added = {key: folder for key, folder in partitions.items() if key not in known}
+        self.amend(table, added, known - partitions.keys())
+
+    def amend(self, table: Table, added: Mapping[Partition, str], outdated: Collection[Partition]) -> None:
+        """Add and drop some partitions, without looking at the others."""
+        name = self._qualified(table.name)
+        if outdated:
             self._spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition_clause, outdated))}")
-        if new := partitions.keys() - known:
-            additions = " ".join(f"{_partition_clause(key)} LOCATION {_quoted(partitions[key])}" for key in new)
+        if added:
+            additions = " ".join(f"{_partition_clause(key)} LOCATION {_quoted(added[key])}" for key in added)
             self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {additions}")
 
     def drop(self, table: Table) -> None:

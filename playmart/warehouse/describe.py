@@ -38,6 +38,27 @@ def describe_files(warehouse: Warehouse, table: Table, *measures: Column) -> Dat
     return files.select(F.row_number().over(Window.orderBy(*names, "file")).alias("file_no"), *names)
 
 
+def describe_layouts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
+    """Each table's stored layout, its rows and files, and the files in which its sort key ever falls."""
+
+    def describe(table: Table) -> DataFrame:
+        layout = warehouse.definition(table).layout
+        keys = warehouse.read(table).selectExpr(f"{layout.sort_key or 0} AS key", "input_file_name() AS file")
+        place = F.col("_metadata.row_index") if warehouse.parts(table) else F.col("key")
+        falls = F.col("key") < F.lag("key").over(Window.partitionBy("file").orderBy("place"))
+        return keys.withColumn("place", place).withColumn("falls", falls).select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(layout.style).alias("dist_style"),
+            F.lit(layout.distribution_key).cast("string").alias("dist_key"),
+            F.lit(layout.sort_key).cast("string").alias("sort_key"),
+            F.expr("count(*) AS row_count"),
+            F.expr("count(DISTINCT file) AS data_files"),
+            F.expr("count(DISTINCT if(falls, file, NULL)) AS unsorted_files"),
+        )
+
+    return reduce(DataFrame.unionByName, map(describe, tables))
+
+
 def describe_loads(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """The committed loads of each table, oldest first."""
     receipts = [

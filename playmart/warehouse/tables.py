@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,21 +26,34 @@ from pyspark.sql import functions as F
 
 from playmart.filesystem import FileSystem, FreshFolder
 from playmart.operators.constraints import VERDICT_COLUMNS
+from playmart.operators.joins import lookup, replicate_if_small
 from playmart.operators.literals import literal_rows
-from playmart.schema import Table
+from playmart.schema import DAILY_FOLDER_BUCKETS, DATE_FOLDERS, Layout, Table
 from playmart.session import scratch_folder
 from playmart.warehouse.catalog import PART, Database
 from playmart.warehouse.ledger import WHOLE, Ledger, Load
 from playmart.warehouse.writing import ACCEPTED_FOLDER, DAY_INDEX, REJECTED_FOLDER, SOURCE_COLUMNS, part_of, write_load
 
 MIN_BUCKETS = 8
+INPUT_BYTES_PER_BUCKET = 512 * 1024 * 1024
+MAX_BUCKETS = 100_000
 
-# A bucket is too large for one task if it exceeds both this size and this multiple of the average bucket.
-LARGE_BUCKET_BYTES = 256 * 1024 * 1024
-LARGE_BUCKET_FACTOR = 2
+# A bucket beyond this size is too large for one task.
+LARGE_BUCKET_BYTES = 1024 * 1024 * 1024
+
+# A table of revisions is compacted once it consists of this many loads.
+MAX_REVISIONS = 32
 
 _LOAD_PREFIX = "load-"
 
+# The load folders that this process has made. No others are ever deleted.
+_OWN_FOLDERS: dict[str, FreshFolder] = {}
+
+
+def bucket_count(input_bytes: int) -> int:
+    """Buckets for the star that derives from this much log data."""
+    return min(max(MIN_BUCKETS, math.ceil(input_bytes / INPUT_BYTES_PER_BUCKET)), MAX_BUCKETS)
+
 
 class LoadFailed(Exception):
     """Rows broke a table's rules, so their whole load was refused."""
@@ -69,26 +83,32 @@ class PendingLoad:
 class Warehouse:
     """The tables under one location.
 
-    It deletes only files that it has written itself. Files of earlier runs that are dropped, superseded or
+    It deletes only files that this process wrote. Files of earlier runs that are dropped, superseded or
     unfinished are never read again, and :meth:`unused_folders` lists them for whatever expires your storage.
 
     Args:
         location: A folder on any file system that Spark can write to.
         database: The name in the Spark catalog; by default derived from the location.
         buckets: The bucket count of every table with a distribution key. It is fixed when the location is first
-            used, by default at the session's parallelism. Aim for about a gigabyte of facts per bucket.
+            used, by default from ``input_bytes``.
+        input_bytes: How much log data the warehouse is expected to hold.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, database: str | None = None, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        buckets: int | None = None,
+        input_bytes: int = 0,
     ) -> None:
         self.spark = spark
         self._files = FileSystem(spark, location)
         self._ledgers: dict[str, Ledger] = {}
-        self._own_folders: dict[str, FreshFolder] = {}
+        self._declared_up_to: dict[str, int] = {}
         self._last_superseded: dict[str, list[tuple[Load, str]]] = {}
         self.location = self._files.qualify(location)
-        self.buckets = self._settle_buckets(buckets)
+        self.buckets = self._settle_buckets(buckets, input_bytes)
         name = database or f"playmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.database = Database(spark, name, self.location, self.buckets)
         registered = self.database.location()
@@ -96,25 +116,51 @@ class Warehouse:
             raise ValueError(f"database {name} lies at {registered}, not at {self.location}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
+    def scratch(cls, spark: SparkSession, input_bytes: int = 0) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_folder(spark, "warehouse"), input_bytes=input_bytes)
+
+    def definition(self, table: Table) -> Table:
+        """The table with the columns and layout that :meth:`redefine` has last stored for it, if any."""
+        stored = next((load.definition for load in reversed(self.loads(table)) if load.definition), None)
+        return replace(table, columns=stored["columns"], layout=Layout(**stored["layout"])) if stored else table
 
     def create(self, table: Table) -> None:
         """Create the table unless it exists, and show the catalog exactly the loads that are committed."""
         live = self._ledger(table).live_parts()
         partitions = {(load.number, part): self._data_folder(table, load, part) for load, part in live}
         self._files.make_folder(self._folder(table))
-        self.database.declare(table, self._folder(table), partitions)
+        self.database.declare(self.definition(table), self._folder(table), partitions)
+        self._declared_up_to[table.name] = self._ledger(table).next_number()
 
     def drop(self, table: Table) -> None:
         """Drop the table with its rows and quarantine, if it exists."""
-        dropped = self.loads(table)
         self._ledger(table).record_drop()
         self.database.drop(table)
-        for load in dropped:
-            if load.folder in self._own_folders:
-                self._own_folders.pop(load.folder).discard()
+        self._declared_up_to.pop(table.name, None)
+        self.vacuum(table)
+
+    def vacuum(self, table: Table) -> dict[str, bool]:
+        """Free the table's unused folders, while nobody else writes to it or reads a superseded state of it.
+
+        Returns:
+            Each unused folder, and whether it was removed. Those that another process wrote are left in place.
+        """
+        outcome = {}
+        for folder in self.unused_folders(table):
+            outcome[folder] = folder in _OWN_FOLDERS
+            if own := _OWN_FOLDERS.pop(folder, None):
+                own.discard()
+        live = {(load.number, part) for load, part in self._ledger(table).live_parts()}
+        for load in self.loads(table):
+            own = _OWN_FOLDERS.get(f"{self._folder(table)}/{load.folder}")
+            for part in load.parts:
+                folder = self._data_folder(table, load, part)
+                if (load.number, part) not in live and self._files.exists(folder):
+                    outcome[folder] = own is not None
+                    if own:
+                        own.discard(_part_folder(part))
+        return outcome
 
     def loads(self, table: Table) -> list[Load]:
         return self._ledger(table).loads()
@@ -147,14 +193,20 @@ class Warehouse:
 
         Later appends do not show in the result.
         """
-        folders = [
-            self._data_folder(table, holder, part)
+        table = self.definition(table)
+        if days is not None and parts is None and table.layout.part == DATE_FOLDERS:
+            parts = {str(int(day / max(1, DAILY_FOLDER_BUCKETS // self.buckets))) for day in days}
+        holders = {
+            self._data_folder(table, holder, part): holder
             for holder, part in self._ledger(table).live_parts()
             if (parts is None or part in parts)
             and (days is None or not set(days).isdisjoint(holder.days))
             and (load is None or holder.number == load.number)
             and (before is None or holder.number < before.number)
-        ]
+        }
+        folders = list(holders)
+        if table.revision_key and len(holders) > 1:
+            return self._latest_revisions(table, holders)
         if days is None:
             return self._scan(folders, table.ddl)
         return self._scan(folders, f"{table.ddl}, {DAY_INDEX} int").where(_on_days(days)).drop(DAY_INDEX)
@@ -162,9 +214,10 @@ class Warehouse:
     def read_colocated(self, table: Table, large_bucket_bytes: int = LARGE_BUCKET_BYTES) -> DataFrame:
         """Read bucket by bucket, so that joins and aggregates on the distribution key need no shuffle.
 
-        That gives each bucket to one task. If a hot key has made one far larger than the rest, or the table has
-        no buckets, it is read in ordinary splits instead.
+        That gives each bucket to one task. If any is too large for that, or the table has no buckets, it is
+        read in ordinary splits instead.
         """
+        table = self.definition(table)
         folders = [self._data_folder(table, load, part) for load, part in self._ledger(table).live_parts()]
         if not folders or not table.layout.distribution_key:
             return self.read(table)
@@ -172,12 +225,26 @@ class Warehouse:
             files = self.spark.read.format("binaryFile").load(folders)
             bucket = F.regexp_extract("path", r"_(\d+)\.[^/]*$", 1)
             sizes = files.groupBy(bucket).agg(F.sum("length").alias("size"))
-            largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
-            if largest > max(large_bucket_bytes, LARGE_BUCKET_FACTOR * total / self.buckets):
+            if sizes.agg(F.max("size")).first()[0] > large_bucket_bytes:
                 return self.read(table)
         self.create(table)
         return self.database.read(table)
 
+    def read_for_joins(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
+        """Like :meth:`read`, but a replicated table is marked for copying to every node if it fits."""
+        rows = self.read(table, days=days)
+        return replicate_if_small(rows) if self.definition(table).layout.replicated else rows
+
+    def read_in_layout(self, table: Table) -> DataFrame:
+        """The table bucket by bucket or replicated, whichever its layout says."""
+        keyed = self.definition(table).layout.distribution_key
+        return self.read_colocated(table) if keyed else self.read_for_joins(table)
+
+    def read_all_files(self, table: Table) -> DataFrame:
+        """The rows in all of the table's data files, in use or not, without the quarantine."""
+        pattern = f"{self._folder(table)}/{_LOAD_PREFIX}*/{ACCEPTED_FOLDER}"
+        return self._scan([pattern] if self._files.count_matches(pattern) else [], self.definition(table).ddl)
+
     def rejects(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         """The table's quarantine: each refused row with its fault, and its file and line if it came from one.
 
@@ -185,7 +252,7 @@ class Warehouse:
         """
         evidence = [name for name in (*VERDICT_COLUMNS, *SOURCE_COLUMNS) if name not in table.columns]
         ddl = ", ".join([table.ddl, f"{DAY_INDEX} int", *(f"{name} string" for name in evidence)])
-        loads = [load for load in self.loads(table) if load.rejected]
+        loads = self._quarantines(table)
         rows = self._scan([f"{self._folder(table)}/{load.folder}/{REJECTED_FOLDER}" for load in loads], ddl)
         if days is not None:
             rows = rows.where(F.isnull(DAY_INDEX) | _on_days(days))
@@ -194,7 +261,7 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """Load folders of which nothing is read: dropped, superseded, interrupted, or being written right now."""
         used = {load.folder for load, _ in self._ledger(table).live_parts()}
-        used |= {load.folder for load in self.loads(table) if load.rejected}
+        used |= {load.folder for load in self._quarantines(table)}
         names = [name for name in self._files.names(self._folder(table)) if name.startswith(_LOAD_PREFIX)]
         return [f"{self._folder(table)}/{name}" for name in names if name not in used]
 
@@ -233,6 +300,22 @@ class Warehouse:
             self.prepare(table, rows, load_id=load_id, quarantine=quarantine, replaced_parts=parts)
         )
 
+    def revise(self, table: Table, rows: DataFrame, *, load_id: str | None = None) -> Load:
+        """Store new rows for some values of the table's revision key, and write nothing for the others."""
+        if len(self._ledger(table).live_parts()) >= MAX_REVISIONS and not self.find_load(table, load_id):
+            self.compact(table)
+        return self.append(table, rows, load_id=load_id)
+
+    def redefine(self, table: Table, rows: DataFrame) -> Load:
+        """Replace all rows, and give the stored table these columns and this layout for good, in one commit."""
+        return self.commit(self.prepare(table, rows, replaced_parts=self.parts(table), redefining=True))
+
+    def prepare_removal(self, table: Table, keep: Callable[[DataFrame], DataFrame]) -> PendingLoad:
+        """Write the table and its quarantine anew, with only the rows that ``keep`` returns. Ids are unchanged."""
+        everything = self.read(table).unionByName(self.rejects(table), allowMissingColumns=True)
+        pending = self.prepare(table, keep(everything), quarantine=True, replaced_parts=self.parts(table))
+        return replace(pending, receipt=replace(pending.receipt, replaces_quarantine=True))
+
     def compact(self, table: Table) -> Load:
         """Rewrite the table as a single load, to be rid of the many small files that frequent appends leave."""
         return self.replace(table.unconstrained(), self.read(table))
@@ -247,6 +330,7 @@ class Warehouse:
         files: int | None = None,
         replaced_parts: Sequence[str] = (),
         attempt: int = 1,
+        redefining: bool = False,
     ) -> PendingLoad:
         """Write and audit a load in one pass over the rows, without publishing it.
 
@@ -255,10 +339,17 @@ class Warehouse:
                 values. Rows that have a verdict already keep it; others are checked against the constraints.
             quarantine: Set bad rows aside, where by default one bad row fails the load.
             files: Spread a table without buckets or parts over this many files.
+            redefining: Follow the given table instead of the stored definition. Otherwise, stored columns that
+                the rows lack because they were added later are null.
         """
+        if not redefining:
+            given, table = [*table.columns, *rows.columns], self.definition(table)
+            if added := [name for name in table.columns if name not in given]:
+                rows = rows.withColumns(dict.fromkeys(added, F.lit(None)))
         number = self._ledger(table).next_number()
         first_id = max((load.next_id for load in self.loads(table)), default=0)
         folder = self._files.fresh_folder(f"{self._folder(table)}/{_LOAD_PREFIX}")
+        _OWN_FOLDERS[folder.path] = folder
         try:
             audit = write_load(self.database, table, rows, folder.path, first_id, quarantine, files)
         except Exception:
@@ -275,6 +366,7 @@ class Warehouse:
             days=sorted(audit.days),
             parts=sorted(audit.parts or [WHOLE]) if audit.accepted else [],
             replaced_parts=list(replaced_parts),
+            definition={"columns": dict(table.columns), "layout": asdict(table.layout)} if redefining else None,
         )
         failed = audit.rejected and not quarantine
         failure = LoadFailed(table.name, audit.rejected, **audit.example.asDict()) if failed else None
@@ -289,16 +381,42 @@ class Warehouse:
         replaced = set(pending.receipt.replaced_parts)
         superseded = [(load, part) for load, part in ledger.live_parts() if part in replaced]
         ledger.record(pending.receipt)
-        self.create(pending.table)
-        self._own_folders[pending.folder.name] = pending.folder
+        self._announce(pending.table, pending.receipt, superseded)
         self._retire(pending.table, superseded)
         return pending.receipt
 
+    def _announce(self, table: Table, load: Load, superseded: list[tuple[Load, str]]) -> None:
+        """Tell the catalog of a commit. If it knew all earlier ones, only this one's partitions are touched."""
+        if load.definition:
+            self.database.drop(table)
+        if load.definition or self._declared_up_to.get(table.name) != load.number or not self.database.has(table):
+            self.create(table)
+            return
+        added = {(load.number, part): self._data_folder(table, load, part) for part in load.parts}
+        self.database.amend(table, added, [(earlier.number, part) for earlier, part in superseded])
+        self._declared_up_to[table.name] = load.number + 1
+
+    def _quarantines(self, table: Table) -> list[Load]:
+        loads = self.loads(table)
+        since = max((load.number for load in loads if load.replaces_quarantine), default=0)
+        return [load for load in loads if load.rejected and load.number >= since]
+
+    def _latest_revisions(self, table: Table, holders: Mapping[str, Load]) -> DataFrame:
+        """Each key's rows from the last load that has any. The first and largest load is never aggregated."""
+        numbers = {load.folder: load.number for load in holders.values()}
+        by_folder = F.create_map(*(F.lit(value) for entry in numbers.items() for value in entry))
+        revision = by_folder[F.regexp_extract("_metadata.file_path", rf"/({_LOAD_PREFIX}\w+)/verdict=", 1)]
+        later = [folder for folder, load in holders.items() if load.number > min(numbers.values())]
+        latest = self._scan(later, table.ddl).groupBy(table.revision_key).agg(F.max(revision).alias("_latest"))
+        rows = self._scan(list(holders), table.ddl).withColumn("_revision", revision)
+        current = lookup(rows, latest, table.revision_key, "left").where("_latest IS NULL OR _latest = _revision")
+        return current.select(*table.columns)
+
     def _retire(self, table: Table, superseded: list[tuple[Load, str]]) -> None:
         """Free this run's superseded files one commit late, so that a query that is reading them can finish."""
         for load, part in self._last_superseded.get(table.name, []):
-            if load.folder in self._own_folders:
-                self._own_folders[load.folder].discard(_part_folder(part))
+            if own := _OWN_FOLDERS.get(f"{self._folder(table)}/{load.folder}"):
+                own.discard(_part_folder(part))
         self._last_superseded[table.name] = superseded
 
     def _committed(self, table: Table, load_id: str | None) -> Load | None:
@@ -313,10 +431,10 @@ class Warehouse:
             return literal_rows(self.spark, [], ddl).limit(0)
         return self.spark.read.schema(ddl).option("recursiveFileLookup", True).parquet(*folders)
 
-    def _settle_buckets(self, wanted: int | None) -> int:
+    def _settle_buckets(self, wanted: int | None, input_bytes: int) -> int:
         path = f"{self.location}/_settings.json"
         if not self._files.exists(path):
-            buckets = wanted or max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism)
+            buckets = wanted or bucket_count(input_bytes)
             self._files.publish_text(path, json.dumps({"buckets": buckets}))
             return buckets
         buckets = json.loads(self._files.read_text(path))["buckets"]

@@ -33,6 +33,7 @@ ASSIGNED_IDS = {
     "merge_songplays": "songplay_id",
     "stream_songplays": "songplay_id",
     "compact_songplays": "songplay_id",
+    "evolve_fact_table": "songplay_id",
     "load_staging_events": "event_id",
     "append_events_with_new_ids": "event_id",
     "stream_load_staging_events": "event_id",

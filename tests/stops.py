@@ -5,7 +5,13 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from playmart.schema import Table
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, tables
+
+
+def forget_own_folders(warehouse: Warehouse) -> None:
+    """Go on as a new process would, which has written none of the warehouse's files."""
+    for folder in [folder for folder in tables._OWN_FOLDERS if folder.startswith(warehouse.location)]:
+        del tables._OWN_FOLDERS[folder]
 
 
 class Stopped(Exception):

@@ -8,6 +8,7 @@ from playmart.queries import named_queries
 from playmart.warehouse import Warehouse
 from tests import golden
 from tests.samples import write_files
+from tests.stops import forget_own_folders
 
 
 @pytest.fixture
@@ -35,6 +36,7 @@ def test_refresh_then_report_and_query_in_sql(spark, run, tmp_path):
     assert "|Sunday  |3 " in run("sql", by_weekday)[1]
     assert "|songplays" in run("status")[1]
 
+    forget_own_folders(Warehouse(spark, f"{tmp_path}/warehouse"))
     assert f"not in use: file:{tmp_path}/warehouse/users/load-" in run("reset")[1]
     assert "|songplays" not in run("status")[1]
 
