@@ -15,8 +15,8 @@ DOCS = "doc_id long, text string"
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "block bucket start end spans n_removed n_bytes n_words digest bands tile copies root seed id words size piece rank "
-    "length ids score license lines token tokens items rule verdict confidence n_items count position shard _spread"
+    "block bucket start end spans n_removed n_bytes n_words digest bands tile copies root seed id words size piece "
+    "rank length ids score license lines token tokens items rule verdict confidence n_items count position _spread"
 ).split()
 
 
