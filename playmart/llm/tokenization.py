@@ -63,9 +63,14 @@ class Encoder:
         general = np.full(len(texts), self._vocabulary.ranks is None)
         for token in self._vocabulary.added:
             general |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        try:
+            by_word = self._encode_by_word(texts.filter(~general))
+        except ValueError:
+            # The regex engine of tiktoken gives up on about a million whitespace characters in a row.
+            return unpack(self._encode_whole(texts), ID_TYPE)
         if not general.any():
-            return self._encode_by_word(texts)
-        cells = [pack(*self._encode_by_word(texts.filter(~general))), self._encode_whole(texts.filter(general))]
+            return by_word
+        cells = [pack(*by_word), self._encode_whole(texts.filter(general))]
         return unpack(pa.concat_arrays(cells).take(np.argsort(np.argsort(general, kind="stable"))), ID_TYPE)
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:

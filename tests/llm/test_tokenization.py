@@ -29,3 +29,9 @@ def test_ids_are_those_of_the_tokenizers_library(file, by_word):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     check()
+
+
+def test_a_huge_run_of_spaces_is_encoded():
+    vocabulary, text = load_vocabulary(), " " * 1_100_000 + "x"
+    ids, _ = Encoder(vocabulary).encode(pa.array([text]))
+    assert Tokenizer.from_str(vocabulary.definition).decode(ids.tolist()) == text
