@@ -47,8 +47,16 @@ _POSITION_BITS = 32
 
 _COUNTS = pa.schema({"shard": pa.int64(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 # Crowded segments have no anchor. A row without content reports windows that are known to be repeats.
+# A row with shifts stands for identical segments at those distances from its start.
 _SEGMENTS = pa.schema(
-    {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "windows": pa.int64(), "content": pa.binary()}
+    {
+        "anchor": pa.int64(),
+        "doc_id": pa.int64(),
+        "start": pa.int64(),
+        "windows": pa.int64(),
+        "content": pa.binary(),
+        "shifts": pa.list_(pa.int64()),
+    }
 )
 
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -141,7 +149,10 @@ def repeated_spans(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
         buckets = segments.withColumn("bucket", bucket).repartition("bucket")
         segments = buckets.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, segments.schema)
 
-    covered = segments.selectExpr("doc_id", "start", f"start + windows + {method.width - 1} AS end")
+    copies = segments.selectExpr("*", "explode(coalesce(shifts, array(0L))) AS shift")
+    covered = copies.selectExpr(
+        "doc_id", "start + shift AS start", f"start + shift + windows + {method.width - 1} AS end"
+    )
     merged = merge_spans(covered, ["doc_id"])
     return settle(merged.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans")))
 
@@ -189,7 +200,8 @@ class _Search:
         found = []
         for segments in rebatch(self._candidates(docs, totals), "content", self._sizes.comparison_bytes):
             crowd = _Comparison(self._method, segments.filter(segments["anchor"].is_null()))
-            found += [segments.drop_null(), crowd.repeats(), crowd.segments(~crowd.repeated)]
+            undecided = _once_per_document(crowd.segments(~crowd.repeated))
+            found += [segments.filter(segments["anchor"].is_valid()), crowd.repeats(), undecided]
         return pa.Table.from_batches(found, _SEGMENTS).combine_chunks()
 
     def compare_segments(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,7 +232,8 @@ class _Search:
             rows = text_of(units, firsts)
             keys = pa.array(anchors.view(np.int64), mask=count_of(anchors) >= self._sizes.crowd)
             starts, content = firsts - units.offsets[rows], units.cut(firsts, lengths + self._method.width - 1)
-            yield pa.record_batch([keys, doc_ids[rows], starts, lengths, content], schema=_SEGMENTS)
+            columns = [keys, doc_ids[rows], starts, lengths, content, pa.nulls(len(rows))]
+            yield pa.record_batch(columns, schema=_SEGMENTS)
 
     def _lookup(self, totals: pa.Table) -> CountOf:
         totals = totals.sort_by("shard")
@@ -294,4 +307,16 @@ class _Comparison:
         doc_ids = self._segments["doc_id"].to_numpy()[rows]
         starts = self._segments["start"].to_numpy()[rows] + places - self._units.offsets[rows]
         content = self._units.cut(places, lengths + self._width - 1) if with_content else pa.nulls(len(rows))
-        return pa.record_batch([pa.nulls(len(rows)), doc_ids, starts, lengths, content], schema=_SEGMENTS)
+        shifts = self._segments["shifts"].take(rows)
+        return pa.record_batch([pa.nulls(len(rows)), doc_ids, starts, lengths, content, shifts], schema=_SEGMENTS)
+
+
+def _once_per_document(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the identical undecided segments of a document, of which periodic text has very many."""
+    contents = segments["content"].dictionary_encode().indices.to_numpy()
+    order = np.argsort(contents, kind="stable")
+    doc_ids, starts = (segments[name].to_numpy()[order] for name in ("doc_id", "start"))
+    firsts, copies = runs(contents[order], doc_ids)
+    distances = starts - np.repeat(starts[firsts], copies)
+    shifts = pa.ListArray.from_arrays(offsets_of(copies), distances, mask=pa.array(copies == 1))
+    return pa.record_batch([*segments.take(order[firsts]).columns[:-1], shifts], schema=_SEGMENTS)
