@@ -147,9 +147,11 @@ def repeated_spans(docs: DataFrame, method: Method, sizes: Sizes) -> DataFrame:
     bucket = F.expr("coalesce(anchor, if(content IS NULL, doc_id, xxhash64(content)))")
     for compare in (search.compare_segments, search.compare_single_windows):
         buckets = segments.withColumn("bucket", bucket).repartition("bucket")
+        # Spark is very slow at handing long runs of null arrays to Python.
+        buckets = buckets.withColumn("shifts", F.expr("coalesce(shifts, array(0L))"))
         segments = buckets.sortWithinPartitions("bucket", "doc_id", "start").mapInArrow(compare, segments.schema)
 
-    copies = segments.selectExpr("*", "explode(coalesce(shifts, array(0L))) AS shift")
+    copies = segments.selectExpr("*", "explode(shifts) AS shift")
     covered = copies.selectExpr(
         "doc_id", "start + shift AS start", f"start + shift + windows + {method.width - 1} AS end"
     )
