@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,16 +14,12 @@ def fold_case(text: Column | str) -> Column:
 def fold_unicode(text: Column | str) -> Column:
     """Like :func:`fold_case`, with accents also composed (Unicode NFC).
 
-    Spark has no function for the last step. ASCII text is already composed, so only other text goes to Python.
+    Spark has no function for the last step, so the ICU library behind its collations is called, inside the JVM.
+    ASCII text is already composed and skips that call.
     """
-
-    @F.pandas_udf("string")
-    def compose(values: pd.Series) -> pd.Series:
-        return values.str.normalize("NFC")
-
     folded = fold_case(text)
-    beyond_ascii = F.octet_length(text) != F.length(text)
-    return F.coalesce(compose(F.when(beyond_ascii, folded)), folded)
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), folded, F.lit(False))
+    return F.when(F.octet_length(text) != F.length(text), composed).otherwise(folded)
 
 
 def platform(user_agent: Column | str) -> Column:
