@@ -12,7 +12,7 @@ from playmart.operators.joins import lookup, missing_from
 from playmart.operators.ranking import last_per_group
 from playmart.plans import star
 from playmart.schema import SONGS, USERS, Layout, Table
-from playmart.session import materialize
+from playmart.session import materialize_and_measure
 from playmart.warehouse import Load, Warehouse
 
 CURRENT_USERS = Table(
@@ -66,7 +66,8 @@ def current_users(warehouse: Warehouse) -> DataFrame:
 def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     """Replace all stored rows of each delivered song by its delivered rows, in one commit.
 
-    Records that lack a required value go to quarantine and replace nothing.
+    Records that lack a required value go to quarantine and replace nothing. The table is rewritten only if a
+    stored song changes; otherwise just the new songs are appended.
 
     Returns:
         ``song_id`` and ``action`` of each song that was 'inserted', or 'updated' to a different set of rows.
@@ -76,9 +77,16 @@ def upsert_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     batch = missing_from(star.songs(catalog), warehouse.rejects(table), table.loaded_columns)
     delivered = batch.where(conforms(table))
     delivered_ids = delivered.select("song_id").distinct()
-    changes = materialize(_song_changes(lookup(stored, delivered_ids, "song_id", "left_semi"), delivered))
-    others = lookup(stored, delivered_ids, "song_id", "left_anti")
-    warehouse.replace(table, others.unionByName(batch), quarantine=True)
+    redelivered = lookup(stored, delivered_ids, "song_id", "left_semi")
+    changes, counts = materialize_and_measure(
+        _song_changes(redelivered, delivered), updated=F.expr("count_if(action = 'updated')")
+    )
+    if counts["updated"]:
+        others = lookup(stored, delivered_ids, "song_id", "left_anti")
+        warehouse.replace(table, others.unionByName(batch), quarantine=True)
+    else:
+        inserted = lookup(delivered, changes, "song_id", "left_semi")
+        warehouse.append(table, inserted.unionByName(batch.where(~conforms(table))), quarantine=True)
     return changes
 
 
