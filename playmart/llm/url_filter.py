@@ -80,7 +80,7 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_count: int = 5,
     max_rule_tokens: int = 3,
-    max_mined_tokens: int = 12,
+    basket_tokens: int = 12,
 ) -> DataFrame:
     """Blocking rules, from rows of ``url`` and ``blocked``. Rows with a null in either are ignored; repeats count.
 
@@ -89,12 +89,13 @@ def mine_rules(
         min_confidence: The least share of blocked URLs among those that a rule matches.
         min_count: The least number of URLs that a rule must block rightly, which matters with few labels.
         max_rule_tokens: The most tokens in a rule.
-        max_mined_tokens: FP-growth sees only this many of a URL's tokens, the most telling ones, because its work
-            doubles with each. Support and confidence are then counted on all tokens.
+        basket_tokens: The work of FP-growth doubles with each token in a basket, so a URL with more than this many
+            is spread over several baskets. It changes no result.
 
     Returns:
         The ``tokens`` of each rule, rarest first and joined by spaces, its ``support`` and its ``confidence``.
-        A rule that contains another is left out, since it could change no verdict.
+        A rule that contains another is left out, since it could change no verdict. Of tokens that occur in exactly
+        the same labelled URLs, the first in sort order stands for all in rules of several tokens.
     """
     complete = labelled.select("url", "blocked").dropna().select(url_tokens(F.col("url")).alias("items"), "blocked")
     examples, totals = materialize_and_measure(
@@ -107,22 +108,31 @@ def mine_rules(
 
     tally = [F.count("*").alias("urls"), F.count_if("blocked").alias("hits")]
     postings = examples.selectExpr("example", "blocked", "explode(items) AS token")
-    frequent = materialize(postings.groupBy("token").agg(*tally).where(F.col("hits") >= needed))
-    telling = f"slice(sort_array(collect_list(struct(hits / urls * hits, token)), false).token, 1, {max_mined_tokens})"
-    baskets = lookup(postings.where("blocked"), frequent, "token").groupBy("example").agg(F.expr(f"{telling} AS items"))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / totals["blocked"]).fit(baskets).freqItemsets
+    counted = postings.groupBy("token").agg(*tally, F.expr("bit_xor(xxhash64(example)) AS holders"))
+    frequent = materialize(counted.where(F.col("hits") >= needed))
+
+    # A token that is a rule by itself is in no longer one.
+    decisive = F.col("hits") / F.col("urls") >= min_confidence
+    combinable = frequent.where(~decisive).groupBy("urls", "holders").agg(F.min("token").alias("token"))
+    baskets, size = materialize_and_measure(
+        _baskets(lookup(postings.where("blocked"), combinable, "token"), max_rule_tokens, basket_tokens),
+        baskets=F.count("*"),
+    )
+    mined = FPGrowth(minSupport=(needed - 0.5) / max(size["baskets"], needed)).fit(baskets).freqItemsets
+    combinations = mined.where(F.size("items").between(2, max_rule_tokens)).select("items")
+    itemsets = combinations.union(frequent.where(decisive).select(F.array("token")))
 
-    members = itemsets.where(F.size("items") <= max_rule_tokens).selectExpr("items", "explode(items) AS token")
+    members = itemsets.selectExpr("items", "explode(items) AS token")
     rarest_first = F.expr("array_join(sort_array(collect_list(struct(urls, token))).token, ' ') AS tokens")
     candidates = materialize(members.join(frequent, "token").groupBy("items").agg(rarest_first).select("tokens"))
-    measured = _matches(examples, candidates).groupBy("tokens").agg(*tally)
+    measured = _matches(examples, candidates).groupBy("tokens").agg(*tally).where(F.col("hits") >= needed)
     measured = measured.selectExpr("tokens", f"hits / {totals['urls']} AS support", "hits / urls AS confidence")
     confident = materialize(measured.where(F.col("confidence") >= min_confidence))
 
     containing = _matches(confident.selectExpr("tokens AS longer", "split(tokens, ' ') AS items"), confident)
     redundant = containing.where("longer <> tokens").selectExpr("longer AS tokens")
     rules = materialize(confident.join(redundant, "tokens", "left_anti"))
-    release(examples, frequent, candidates, confident)
+    release(examples, frequent, baskets, candidates, confident)
     return rules
 
 
@@ -146,6 +156,22 @@ def _part(url: Column, group: int) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL_PARTS, group), F.lit(""))
 
 
+def _baskets(postings: DataFrame, rule_tokens: int, basket_tokens: int) -> DataFrame:
+    """Bounded lists of ``items``, such that any ``rule_tokens`` tokens of one ``example`` meet in at least one.
+
+    An example's tokens are cut into groups, and each choice of ``rule_tokens`` groups is a basket. Most URLs make
+    just one. Those that make more can only raise a combination's count, so no frequent combination is lost.
+    """
+    width = max(basket_tokens // rule_tokens, 1)
+    tokens = postings.groupBy("example").agg(F.expr("sort_array(collect_list(token)) AS tokens"))
+    groups = f"greatest(int(ceil(size(tokens) / {width})), {rule_tokens})"
+    baskets = tokens.selectExpr("tokens", "slice(tokens, 1, 0) AS items", "-1 AS chosen")
+    for to_choose in range(rule_tokens, 0, -1):
+        baskets = baskets.withColumn("chosen", F.expr(f"explode(sequence(chosen + 1, {groups} - {to_choose}))"))
+        baskets = baskets.withColumn("items", F.expr(f"concat(items, slice(tokens, chosen * {width} + 1, {width}))"))
+    return baskets.select("items")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose ``tokens`` are all among the row's ``items``."""
     index = replicate_if_small(rules.withColumn("token", F.substring_index("tokens", " ", 1)))
