@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -55,13 +55,14 @@ def add_play_details(warehouse: Warehouse) -> Load:
 
     Ids and other values stay. Later loads leave the two columns null until this job runs again.
     """
-    key = SONGPLAYS.loaded_columns
+    key, order = SONGPLAYS.loaded_columns, ["ts", "event_id", "length", "iteminsession"]
     plays = star.plays_as_facts(warehouse.read(STAGING_EVENTS), star.recordings(warehouse.read(STAGING_SONGS)))
-    firsts = plays.groupBy(*key).agg(F.expr("min(struct(ts, event_id, length, iteminsession)) AS play"))
-    # As structs, the keys compare with nulls equal.
-    facts = warehouse.read(SONGPLAYS).select(*SONGPLAYS.columns, F.struct(*key).alias("fact"))
-    joined = facts.join(firsts.select(F.struct(*key).alias("fact"), "play"), "fact", "left")
-    rows = joined.selectExpr(*SONGPLAYS.columns, "play.length", "play.iteminsession AS item_in_session")
+    facts = warehouse.read(SONGPLAYS).selectExpr(*SONGPLAYS.columns, "true AS stored")
+    # One shuffle puts each fact behind its plays, with nulls equal. A group is one session's second of one song.
+    ahead = Window.partitionBy(*key).orderBy("stored", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    details = {"length": F.first("length").over(ahead), "item_in_session": F.first("iteminsession").over(ahead)}
+    both = facts.unionByName(plays.select(*key, *order), allowMissingColumns=True)
+    rows = both.withColumns(details).where("stored").select(*DETAILED_SONGPLAYS.columns)
     table = replace(DETAILED_SONGPLAYS.unconstrained(), layout=warehouse.definition(SONGPLAYS).layout)
     return warehouse.redefine(table, rows)
 
