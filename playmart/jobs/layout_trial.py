@@ -7,12 +7,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.operators.literals import literal_rows
 from playmart.plans import charts
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS, Layout, Table, key_of
-from playmart.session import concurrently, materialize
-from playmart.warehouse import Load, Warehouse
+from playmart.session import concurrently, materialize, release
+from playmart.warehouse import Warehouse
 
 Star = Mapping[Table, DataFrame]
 
@@ -29,9 +31,7 @@ CANDIDATES: Mapping[str, Mapping[Table, Layout]] = {
 WORKLOAD: Mapping[str, Callable[[Star], DataFrame]] = {
     "weekend_top_ten": lambda star: charts.top_titles(star[SONGPLAYS], star[SONGS], star[TIME]),
     "plays_per_song": lambda star: charts.plays_per_song(star[SONGPLAYS], star[SONGS]),
-    "artists_by_gender": lambda star: (
-        star[SONGPLAYS].join(star[USERS], "user_id").join(star[ARTISTS], "artist_id").groupBy("name", "gender").count()
-    ),
+    "artists_by_gender": lambda star: _artists_by_gender(star[SONGPLAYS], star[USERS], star[ARTISTS]),
 }
 
 
@@ -42,10 +42,11 @@ def compare_layouts(
     workload: Mapping[str, Callable[[Star], DataFrame]] = WORKLOAD,
     repeats: int = 2,
 ) -> DataFrame:
-    """Store the star once per candidate, as ``<table>_<candidate>``, and keep only the fastest copy.
+    """Store the star in each candidate's layouts, and keep only the fastest, as ``<table>_<candidate>``.
 
     Candidates take turns and each query's best time counts, so none pays for warming up the cluster. Every
-    candidate must give the same answers.
+    candidate must give the same answers. Replication changes how a table is read but not its files, so candidates
+    that place a table's rows alike are timed on one copy of it.
 
     Returns:
         ``layout``, ``query``, ``seconds``, ``result_rows``, and whether the layout was ``kept``.
@@ -56,12 +57,22 @@ def compare_layouts(
         for name, layouts in candidates.items()
     }
 
-    def store(table: Table) -> list[Load]:
+    def holder(name: str, table: Table) -> Table:
+        """The copy in whose files a candidate finds the table, to be read in that candidate's way."""
+        own = copies[name][table]
+        alike = [copy[table] for copy in copies.values() if _placement(copy[table]) == _placement(own)]
+        return replace(own, name=alike[-1].name)
+
+    def store(table: Table) -> DataFrame:
         rows = materialize(star[table])
-        return [warehouse.replace(copy[table], rows, quarantine=True) for copy in copies.values()]
+        for name, copy in copies.items():
+            if holder(name, table).name == copy[table].name:
+                warehouse.replace(copy[table], rows, quarantine=True)
+        return rows
 
-    list(concurrently(spark, store, next(iter(candidates.values()))))
-    stored = {name: {table: warehouse.read_in_layout(copy[table]) for table in copy} for name, copy in copies.items()}
+    tables = list(next(iter(candidates.values())))
+    sources = dict(zip(tables, concurrently(spark, store, tables), strict=True))
+    stored = {name: {table: warehouse.read_in_layout(holder(name, table)) for table in tables} for name in candidates}
 
     seconds: dict[tuple[str, str], float] = {}
     answers: dict[str, tuple] = {}
@@ -74,6 +85,10 @@ def compare_layouts(
                     raise RuntimeError(f"layout {name} changed the result of {query}")
 
     fastest = min(candidates, key=lambda name: sum(seconds[name, query] for query in workload))
+    for table, copy in copies[fastest].items():
+        if holder(fastest, table).name != copy.name:
+            warehouse.replace(copy, sources[table], quarantine=True)
+    release(*sources.values())
     for name in candidates.keys() - {fastest}:
         for table in copies[name].values():
             warehouse.drop(table)
@@ -81,6 +96,18 @@ def compare_layouts(
     return literal_rows(spark, report, "layout string, query string, seconds double, result_rows bigint, kept boolean")
 
 
+def _placement(table: Table) -> Layout:
+    return replace(table.layout, replicated=False)
+
+
+def _artists_by_gender(facts: DataFrame, users: DataFrame, artists: DataFrame) -> DataFrame:
+    """The ``count`` of joined rows per artist ``name`` and ``gender``, counted before each join can multiply them."""
+    genders = users.groupBy("user_id", "gender").count()
+    total = F.sum("count").alias("count")
+    per_artist = lookup(facts, genders, "user_id").groupBy("artist_id", "gender").agg(total)
+    return lookup(per_artist, artists, "artist_id").groupBy("name", "gender").agg(total)
+
+
 def _timed(result: DataFrame) -> tuple[float, tuple]:
     """The seconds it takes to compute every column of a result, and its row count and checksum."""
     digest = result.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28,0)))")

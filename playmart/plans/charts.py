@@ -27,7 +27,11 @@ def title_counts(
     if time is None:
         chosen = facts.where(times.weekday_name("start_time").isin(*days))
     else:
-        chosen = lookup(facts, time.where(F.col("weekday").isin(*days)).select("start_time"), "start_time")
+        seconds = time.where(F.col("weekday").isin(*days)).select("start_time")
+        # Dates are few, so the facts of all other dates can be dropped before the shuffle.
+        date = F.col("start_time").cast("date")
+        dates = F.broadcast(seconds.select(date.alias("_date")).distinct())
+        chosen = lookup(facts.join(dates, date == F.col("_date"), "left_semi"), seconds, "start_time")
     per_song = chosen.groupBy("song_id").count()
     return lookup(songs, per_song, "song_id").groupBy("title").agg(F.sum("count").alias("count"))
 
