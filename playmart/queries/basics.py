@@ -128,7 +128,7 @@ def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the artist dimension in order of its key, and show the range of keys in each file."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(spark, data_dir)
-    files = file_count(data.size("song_catalog"))
+    files = file_count(data.catalog)
     warehouse.append(ARTISTS.unconstrained(), star.artists(data.catalog), files=files)
     measures = ["min(artist_id) AS first_key", "max(artist_id) AS last_key", "count(*) AS row_count"]
     return describe_files(warehouse, ARTISTS, *map(F.expr, measures))
@@ -138,7 +138,7 @@ def distribute_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged catalog in files of equal size, and show the rows in each."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.append(STAGING_SONGS.unconstrained(), data.catalog, files=file_count(data.size("song_catalog")))
+    warehouse.append(STAGING_SONGS.unconstrained(), data.catalog, files=file_count(data.catalog))
     return describe_files(warehouse, STAGING_SONGS, F.expr("count(*) AS row_count"))
 
 

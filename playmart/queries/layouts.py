@@ -57,7 +57,7 @@ def spread_staging_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the staged log in files of equal size whatever its skew, and show the rows and plays in each."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(spark, data_dir)
-    warehouse.append(STAGING_EVENTS.unconstrained(), data.log, files=file_count(data.size("activity_log")))
+    warehouse.append(STAGING_EVENTS.unconstrained(), data.log, files=file_count(data.log))
     measures = ["count(*) AS row_count", f"count_if({star.IS_PLAY}) AS plays"]
     return describe_files(warehouse, STAGING_EVENTS, *map(F.expr, measures))
 
