@@ -56,7 +56,8 @@ def add_play_details(warehouse: Warehouse) -> Load:
     Ids and other values stay. Later loads leave the two columns null until this job runs again.
     """
     key, order = SONGPLAYS.loaded_columns, ["ts", "event_id", "length", "iteminsession"]
-    plays = star.plays_as_facts(warehouse.read(STAGING_EVENTS), star.recordings(warehouse.read(STAGING_SONGS)))
+    events, catalog = warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS)
+    plays = star.plays_as_facts(star.likely_listed(events, catalog), star.recordings(catalog))
     facts = warehouse.read(SONGPLAYS).selectExpr(*SONGPLAYS.columns, "true AS stored")
     # One shuffle puts each fact behind its plays, with nulls equal. A group is one session's second of one song.
     ahead = Window.partitionBy(*key).orderBy("stored", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import conforms
-from playmart.operators.joins import missing_from
+from playmart.operators.joins import MAX_BROADCAST_HASHES, missing_from, possibly_among
 from playmart.plans import star
 from playmart.schema import DIMENSIONS, SONGPLAYS, TIME, Table
 from playmart.session import concurrently, temporarily_materialized
@@ -42,6 +42,8 @@ def insert_missing(warehouse: Warehouse, table: Table, rows: DataFrame, load_id:
     with temporarily_materialized(rows, measures) as (batch, found):
         days = found["days"] if table.layout.time_column else None
         known = warehouse.read(table, days=days).unionByName(warehouse.rejects(table, days), allowMissingColumns=True)
+        if found["rows"] > MAX_BROADCAST_HASHES:
+            known = possibly_among(known, batch, table.loaded_columns)
         missing = missing_from(batch, known, table.loaded_columns, max_rows=found["rows"])
         return Merge(warehouse.append(table, missing, load_id=load_id, quarantine=True), found["sound"])
 
@@ -64,7 +66,8 @@ def backfill_plays(
     """
     columns = ["artist_name", "title", "duration", "song_id", "artist_id"]
     novel = missing_from(new_catalog.select(*columns).distinct(), old_catalog.select(*columns).distinct(), columns)
-    return merge_plays(warehouse, events, novel, load_id)
+    with temporarily_materialized(novel, {"rows": F.count("*")}) as (records, _):
+        return merge_plays(warehouse, events, records, load_id)
 
 
 def merge_time(warehouse: Warehouse, events: DataFrame, load_id: str | None = None) -> Load:

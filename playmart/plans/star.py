@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from playmart.functions import times
 from playmart.operators.identity import with_unique_ids
+from playmart.operators.joins import possibly_among
 from playmart.schema import ARTISTS, PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS, Table
 
 IS_PLAY = f"page = '{PLAY_PAGE}'"
@@ -47,9 +48,14 @@ def matched_plays(events: DataFrame, known_recordings: DataFrame) -> DataFrame:
     return plays(events).join(known_recordings, MATCH_KEY)
 
 
+def likely_listed(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The plays, less most of those that the catalog cannot match, so that a join need not shuffle these."""
+    return possibly_among(plays(events, *MATCH_KEY), having(catalog_keys(catalog), *MATCH_KEY), MATCH_KEY)
+
+
 def facts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact rows before they get ids. Plays that differ only within one second count once."""
-    return facts_of_recordings(events, recordings(catalog))
+    return facts_of_recordings(likely_listed(events, catalog), recordings(catalog))
 
 
 def facts_of_recordings(events: DataFrame, known_recordings: DataFrame) -> DataFrame:

@@ -17,3 +17,18 @@ def executed_plan(result: DataFrame) -> str:
     """Run the query and return its plan after all adaptive changes."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the query and count the rows that its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return written + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
