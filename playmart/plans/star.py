@@ -18,6 +18,9 @@ IS_PLAY = f"page = '{PLAY_PAGE}'"
 # What identifies a recording, in the log's column names.
 MATCH_KEY = ["artist", "song", "length"]
 
+# The names of the tables whose repeats :func:`rows_to_load` leaves to the load.
+DISTINCT_ON_LOAD = (SONGPLAYS.name,)
+
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null."""
@@ -110,3 +113,9 @@ def star_rows(events: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
         ARTISTS: artists(catalog),
         TIME: time(events),
     }
+
+
+def rows_to_load(events: DataFrame, catalog: DataFrame) -> dict[Table, DataFrame]:
+    """Like :func:`star_rows`, but facts still repeat. Load them as ``distinct``, which saves a shuffle of them all."""
+    matches = plays_as_facts(likely_listed(events, catalog), recordings(catalog))
+    return {**star_rows(events, catalog), SONGPLAYS: matches.select(*SONGPLAYS.loaded_columns)}

@@ -116,8 +116,9 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: stage the raw files on top of the history and merge what is new into the star."""
     data = Dataset(spark, data_dir)
     warehouse = scratch_warehouse(spark, data_dir)
-    history = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.star_rows(data.log, data.catalog)}
-    store(warehouse, {table.without_limits(): rows for table, rows in history.items()}, quarantine=True)
+    history = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.rows_to_load(data.log, data.catalog)}
+    unlimited = {table.without_limits(): rows for table, rows in history.items()}
+    store(warehouse, unlimited, quarantine=True, distinct=star.DISTINCT_ON_LOAD)
     updates.update_warehouse(warehouse, restored_delivery(data), run_id="delivery")
 
     def columns(table: Table) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +32,9 @@ def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def loaded_warehouse(spark: SparkSession, data_dir: str, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Warehouse:
     """A new warehouse whose tables hold the staged history and the star that derives from it."""
     data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark, data_dir)
-    rows = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.star_rows(data.log, data.catalog)}
+    rows = {STAGING_EVENTS: data.log, STAGING_SONGS: data.catalog, **star.rows_to_load(data.log, data.catalog)}
     wanted = {table.unconstrained() if table in STAGING_TABLES else table: rows[table] for table in tables}
-    store(warehouse, wanted, quarantine=True)
+    store(warehouse, wanted, quarantine=True, distinct=star.DISTINCT_ON_LOAD)
     return warehouse
 
 
@@ -52,11 +52,13 @@ def salvaged_lines(data: Dataset, table: Table) -> DataFrame:
     return lines_for(table, data.table("salvaged_lines"))
 
 
-def store(warehouse: Warehouse, tables: Mapping[Table, DataFrame], quarantine: bool = False) -> dict[Table, Load]:
-    """Append rows to several tables side by side."""
+def store(
+    warehouse: Warehouse, tables: Mapping[Table, DataFrame], quarantine: bool = False, distinct: Collection[str] = ()
+) -> dict[Table, Load]:
+    """Append rows to several tables side by side. Those named in ``distinct`` store equal rows once."""
 
     def append(table: Table) -> Load:
-        return warehouse.append(table, tables[table], quarantine=quarantine)
+        return warehouse.append(table, tables[table], quarantine=quarantine, distinct=table.name in distinct)
 
     return dict(zip(tables, concurrently(warehouse.spark, append, tables), strict=True))
 
