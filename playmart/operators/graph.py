@@ -123,26 +123,30 @@ def bipartite_communities(ties: DataFrame, tolerance: float = 1e-3, max_passes:
         ``node``, ``community``, the node's ``degree``, and the weight of its ties ``inside`` the community.
     """
     weights, graph = materialize_and_measure(ties, weight=F.sum("weight"))
-    ties = weights
-    for side in ("node", "peer"):
-        ties = lookup(ties, weights.groupBy(side).agg(F.sum("weight").alias(f"{side}_degree")), side)
-    ties = materialize(ties)
-    release(weights)
-    degrees = ties.selectExpr("node", "node_degree AS degree").distinct()
-    nodes = degrees.selectExpr("*", "xxhash64(node) AS community", "degree AS inside")
+    degrees = weights.groupBy("node").agg(F.sum("weight").alias("degree"), F.count("peer").alias("peers"))
+    # The turns shuffle numbers in place of names of any length.
+    numbered = materialize(with_unique_ids(degrees.where("node IS NOT NULL AND peers > 0").drop("peers"), "id"))
+    alone = ["xxhash64(node) AS community", "degree", "degree AS inside"]
     if not graph["weight"]:
-        return nodes.select("node", "community", "degree", "inside")
+        release(weights)
+        return numbered.selectExpr("node", *alone)
+    ties = lookup(weights, numbered, "node").selectExpr("id AS node", "peer", "weight", "degree AS node_degree")
+    ties = materialize(lookup(ties, weights.groupBy("peer").agg(F.sum("weight").alias("peer_degree")), "peer"))
+    release(weights)
+    nodes = numbered.selectExpr("id", *alone).withColumnRenamed("id", "node")
     modularity = 0.0
     for _ in range(max_passes):
-        earlier, peers = nodes, _join_best_community(ties, nodes, "node", "peer", graph["weight"])
+        # The next turn reads the peers twice, and would otherwise repeat this one.
+        earlier, peers = nodes, materialize(_join_best_community(ties, nodes, "node", "peer", graph["weight"]))
         nodes, state = materialize_and_measure(
             _join_best_community(ties, peers, "peer", "node", graph["weight"]), surplus=F.sum("surplus")
         )
-        release(earlier)
+        release(earlier, peers)
         modularity, before = state["surplus"] / graph["weight"], modularity
         if modularity - before <= tolerance:
             release(ties)
-            return nodes.select("node", "community", "degree", "inside")
+            named = numbered.select("id", "node").join(nodes.withColumnRenamed("node", "id"), "id")
+            return named.select("node", "community", "degree", "inside")
     raise RuntimeError(f"the communities did not converge in {max_passes} passes")
 
 
