@@ -75,10 +75,13 @@ def page_rank(
         return nodes.selectExpr("node", "0D AS score")
 
     scores, jumping = numbered.selectExpr("id", "1D AS score"), graph["jumping"]
+    # All steps of a pass read the same columns of the links, and so share one shuffle of them.
+    walks, jumps = links.drop("jump"), links.where("jump IS NOT NULL").selectExpr("source AS id", "jump")
     for _ in range(max_passes):
         earlier = scores
         for _ in range(_STEPS_PER_PASS):
-            scores = _walk_step(links, scores, jumping / graph["size"])
+            scores = _walk_step(walks, scores, jumping / graph["size"])
+        scores = scores.join(jumps, "id")
         scores, state = materialize_and_measure(
             scores, total=F.sum("score"), jumping=F.expr("sum(score * jump)"), change=F.expr("sum(abs(score - before))")
         )
@@ -106,8 +109,7 @@ def _walk_step(links: DataFrame, scores: DataFrame, arriving_by_jump: float) ->
     flows = lookup(links, scores.selectExpr("id AS source", "score AS held"), "source")
     return flows.groupBy(F.expr("target AS id")).agg(
         (F.expr("sum(chance * held)") + arriving_by_jump).alias("score"),
-        F.expr("max(nvl2(jump, held, NULL)) AS before"),
-        F.expr("max(jump) AS jump"),
+        F.expr("max(if(source = target, held, NULL)) AS before"),
     )
 
 
